@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
@@ -30,14 +31,17 @@ def _norm(v):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):
         return int(v)
+    if isinstance(v, np.ma.MaskedArray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.ndarray) and v.ndim == 0:
+        return _norm(v.item())
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime()
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return pd.Timestamp(v).tz_convert("UTC").tz_localize(None).to_pydatetime()
+    if isinstance(v, (pd.Timestamp, datetime.datetime, datetime.date)):
+        t = pd.Timestamp(v)
+        if t.tzinfo is not None:
+            t = t.tz_convert("UTC").tz_localize(None)
+        return t.date().isoformat() if t == t.normalize() else t.isoformat()
     if isinstance(v, bool):
         return bool(v)
     return v

@@ -28,6 +28,16 @@ from wattsight.operators.metrics import regression_scores
 from wattsight.operators.splits import kfold_assign as assign_folds
 from wattsight.operators.splits import split_rank, train_test_split as split_rows, validation_roles
 from wattsight.plans.qos_features import CATEGORY, clean_qos, fit_qos_features, qos_model_table
+from wattsight.plans.sql_parts import (
+    DECIMAL_RE_SQL,
+    SPLIT_HASH_SQL,
+    mbps_sql,
+    nan_null_sql,
+    tod_format_sql,
+    tod_ok_sql,
+    tod_seconds_sql,
+    trim_sql,
+)
 from wattsight.session import new_work_dir
 from wattsight.sources.tables import QOS_LOG, read_table
 
@@ -36,45 +46,6 @@ def _qos(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "qos_log")
 
 
-# ---------------------------------------------------------------- SQL building blocks
-# Split hash: first 8 hex digits of md5('42:' || row_id) read unsigned.
-SPLIT_HASH_SQL = "CAST(('0x' || substr(md5('42:' || CAST(row_id AS VARCHAR)), 1, 8)) AS BIGINT)"
-_DEC = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
-_TOD = r"'^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$'"
-
-
-def _trim_sql(x: str) -> str:
-    return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
-
-
-def _mbps_sql(x: str) -> str:
-    s = _trim_sql(x)
-    k = f"replace({s}, ' Kbps', '')"
-    m = f"replace({s}, ' Mbps', '')"
-    return (
-        f"(CASE WHEN {s} LIKE '%Kbps%' THEN (CASE WHEN regexp_matches({k}, {_DEC}) THEN CAST({k} AS DOUBLE) / 1000 END) "
-        f"WHEN {s} LIKE '%Mbps%' THEN (CASE WHEN regexp_matches({m}, {_DEC}) THEN CAST({m} AS DOUBLE) END) END)"
-    )
-
-
-def _tod_ok_sql(x: str) -> str:
-    parts = [f"CAST(NULLIF(regexp_extract({x}, {_TOD}, {i}), '') AS INT)" for i in (1, 2, 3)]
-    return f"(regexp_matches({x}, {_TOD}) AND {parts[0]} < 24 AND {parts[1]} < 60 AND {parts[2]} < 60)"
-
-
-def _tod_seconds_sql(x: str) -> str:
-    parts = [f"CAST(NULLIF(regexp_extract({x}, {_TOD}, {i}), '') AS INT)" for i in (1, 2, 3)]
-    return f"(CASE WHEN {_tod_ok_sql(x)} THEN {parts[0]} * 3600 + {parts[1]} * 60 + {parts[2]} END)"
-
-
-def _tod_format_sql(x: str) -> str:
-    parts = [f"CAST(NULLIF(regexp_extract({x}, {_TOD}, {i}), '') AS INT)" for i in (1, 2, 3)]
-    return f"(CASE WHEN {_tod_ok_sql(x)} THEN printf('%02d:%02d:%02d', {parts[0]}, {parts[1]}, {parts[2]}) END)"
-
-
-def _nan_null_sql(x: str) -> str:
-    return f"(CASE WHEN isnan({x}) THEN NULL ELSE {x} END)"
-
 
 # ---------------------------------------------------------------- typed scan
 def qos_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,14 +76,14 @@ def qos_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 QOS_SCAN_SQL = f"""
 SELECT row_id,
-       {_tod_seconds_sql('Timestamp')} AS seconds,
+       {tod_seconds_sql('Timestamp')} AS seconds,
        Application_Type AS application,
-       {_nan_null_sql('Signal_Strength')} AS signal,
-       {_nan_null_sql('Latency')} AS latency,
-       {_mbps_sql('Required_Bandwidth')} AS required_mbps,
-       {_nan_null_sql('Allocated_Bandwidth')} AS allocated,
-       list_filter([CASE WHEN Timestamp IS NOT NULL AND {_tod_seconds_sql('Timestamp')} IS NULL THEN 'Timestamp' END,
-                    CASE WHEN Required_Bandwidth IS NOT NULL AND {_mbps_sql('Required_Bandwidth')} IS NULL
+       {nan_null_sql('Signal_Strength')} AS signal,
+       {nan_null_sql('Latency')} AS latency,
+       {mbps_sql('Required_Bandwidth')} AS required_mbps,
+       {nan_null_sql('Allocated_Bandwidth')} AS allocated,
+       list_filter([CASE WHEN Timestamp IS NOT NULL AND {tod_seconds_sql('Timestamp')} IS NULL THEN 'Timestamp' END,
+                    CASE WHEN Required_Bandwidth IS NOT NULL AND {mbps_sql('Required_Bandwidth')} IS NULL
                          THEN 'Required_Bandwidth' END], lambda x: x IS NOT NULL) AS bad_columns
 FROM qos_log
 """
@@ -131,9 +102,9 @@ def normalize_bandwidth(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 NORMALIZE_BANDWIDTH_SQL = f"""
-SELECT row_id, {_mbps_sql('Required_Bandwidth')} AS required_mbps,
+SELECT row_id, {mbps_sql('Required_Bandwidth')} AS required_mbps,
        CASE WHEN Required_Bandwidth IS NULL THEN 'missing'
-            WHEN {_mbps_sql('Required_Bandwidth')} IS NULL THEN 'malformed' ELSE 'ok' END AS status
+            WHEN {mbps_sql('Required_Bandwidth')} IS NULL THEN 'malformed' ELSE 'ok' END AS status
 FROM qos_log
 """
 
@@ -151,8 +122,8 @@ def parse_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PARSE_TIME_OF_DAY_SQL = f"""
-SELECT row_id, {_tod_seconds_sql('Timestamp')} AS seconds,
-       CASE WHEN Timestamp IS NULL THEN NULL ELSE coalesce({_tod_ok_sql('Timestamp')}, false) END AS valid
+SELECT row_id, {tod_seconds_sql('Timestamp')} AS seconds,
+       CASE WHEN Timestamp IS NULL THEN NULL ELSE coalesce({tod_ok_sql('Timestamp')}, false) END AS valid
 FROM qos_log
 """
 
@@ -162,7 +133,7 @@ def format_time_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _qos(spark, tables_dir).select("row_id", format_tod("Timestamp").alias("time_of_day"))
 
 
-FORMAT_TIME_OF_DAY_SQL = f"SELECT row_id, {_tod_format_sql('Timestamp')} AS time_of_day FROM qos_log"
+FORMAT_TIME_OF_DAY_SQL = f"SELECT row_id, {tod_format_sql('Timestamp')} AS time_of_day FROM qos_log"
 
 
 # ---------------------------------------------------------------- numeric coercion and filling
@@ -179,16 +150,16 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _lenient_sql(x: str) -> str:
-    s = _trim_sql(x)
-    return f"(CASE WHEN regexp_matches({s}, {_DEC}) THEN CAST({s} AS DOUBLE) END)"
+    s = trim_sql(x)
+    return f"(CASE WHEN regexp_matches({s}, {DECIMAL_RE_SQL}) THEN CAST({s} AS DOUBLE) END)"
 
 
 COERCE_NUMERIC_SQL = f"""
 SELECT row_id, {_lenient_sql('Timestamp')} AS Timestamp, {_lenient_sql('User_ID')} AS User_ID,
        {_lenient_sql('Application_Type')} AS Application_Type,
-       {_nan_null_sql('Signal_Strength')} AS Signal_Strength, {_nan_null_sql('Latency')} AS Latency,
+       {nan_null_sql('Signal_Strength')} AS Signal_Strength, {nan_null_sql('Latency')} AS Latency,
        {_lenient_sql('Required_Bandwidth')} AS Required_Bandwidth,
-       {_nan_null_sql('Allocated_Bandwidth')} AS Allocated_Bandwidth
+       {nan_null_sql('Allocated_Bandwidth')} AS Allocated_Bandwidth
 FROM qos_log
 """
 
@@ -204,10 +175,10 @@ def fill_missing_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FILL_MISSING_ZERO_SQL = f"""
-SELECT row_id, coalesce({_nan_null_sql('Signal_Strength')}, 0) AS signal,
-       coalesce({_nan_null_sql('Latency')}, 0) AS latency,
-       coalesce({_mbps_sql('Required_Bandwidth')}, 0) AS required_mbps,
-       coalesce({_nan_null_sql('Allocated_Bandwidth')}, 0) AS label
+SELECT row_id, coalesce({nan_null_sql('Signal_Strength')}, 0) AS signal,
+       coalesce({nan_null_sql('Latency')}, 0) AS latency,
+       coalesce({mbps_sql('Required_Bandwidth')}, 0) AS required_mbps,
+       coalesce({nan_null_sql('Allocated_Bandwidth')}, 0) AS label
 FROM qos_log
 """
 
@@ -239,9 +210,9 @@ def _z_sql(x: str, name: str) -> str:
 
 _CLEAN_SQL = f"""
 SELECT row_id, Timestamp, Application_Type,
-       {_nan_null_sql('Signal_Strength')} AS signal, {_nan_null_sql('Latency')} AS latency,
-       {_mbps_sql('Required_Bandwidth')} AS required_mbps,
-       coalesce({_nan_null_sql('Allocated_Bandwidth')}, 0) AS label
+       {nan_null_sql('Signal_Strength')} AS signal, {nan_null_sql('Latency')} AS latency,
+       {mbps_sql('Required_Bandwidth')} AS required_mbps,
+       coalesce({nan_null_sql('Allocated_Bandwidth')}, 0) AS label
 FROM qos_log
 """
 
@@ -334,23 +305,23 @@ def qos_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 QOS_VALIDATION_SQL = f"""
 SELECT * FROM (
   SELECT row_id, 'Timestamp' AS column_name,
-         CASE WHEN Timestamp IS NULL THEN 'missing' WHEN NOT coalesce({_tod_ok_sql('Timestamp')}, false) THEN 'malformed' END AS problem,
+         CASE WHEN Timestamp IS NULL THEN 'missing' WHEN NOT coalesce({tod_ok_sql('Timestamp')}, false) THEN 'malformed' END AS problem,
          Timestamp AS value FROM qos_log
   UNION ALL
   SELECT row_id, 'Application_Type', CASE WHEN Application_Type IS NULL THEN 'missing' END, Application_Type FROM qos_log
   UNION ALL
-  SELECT row_id, 'Signal_Strength', CASE WHEN Signal_Strength IS NULL OR isnan(Signal_Strength) THEN 'missing' END,
-         CASE WHEN isnan(Signal_Strength) THEN 'NaN' END FROM qos_log
+  SELECT row_id, 'Signal_Strength', CASE WHEN Signal_Strength IS NULL OR (CAST(Signal_Strength AS VARCHAR) IN ('nan', '-nan')) THEN 'missing' END,
+         CASE WHEN (CAST(Signal_Strength AS VARCHAR) IN ('nan', '-nan')) THEN 'NaN' END FROM qos_log
   UNION ALL
-  SELECT row_id, 'Latency', CASE WHEN Latency IS NULL OR isnan(Latency) THEN 'missing' END,
-         CASE WHEN isnan(Latency) THEN 'NaN' END FROM qos_log
+  SELECT row_id, 'Latency', CASE WHEN Latency IS NULL OR (CAST(Latency AS VARCHAR) IN ('nan', '-nan')) THEN 'missing' END,
+         CASE WHEN (CAST(Latency AS VARCHAR) IN ('nan', '-nan')) THEN 'NaN' END FROM qos_log
   UNION ALL
   SELECT row_id, 'Required_Bandwidth',
-         CASE WHEN Required_Bandwidth IS NULL THEN 'missing' WHEN {_mbps_sql('Required_Bandwidth')} IS NULL THEN 'malformed' END,
+         CASE WHEN Required_Bandwidth IS NULL THEN 'missing' WHEN {mbps_sql('Required_Bandwidth')} IS NULL THEN 'malformed' END,
          Required_Bandwidth FROM qos_log
   UNION ALL
-  SELECT row_id, 'Allocated_Bandwidth', CASE WHEN Allocated_Bandwidth IS NULL OR isnan(Allocated_Bandwidth) THEN 'missing' END,
-         CASE WHEN isnan(Allocated_Bandwidth) THEN 'NaN' END FROM qos_log
+  SELECT row_id, 'Allocated_Bandwidth', CASE WHEN Allocated_Bandwidth IS NULL OR (CAST(Allocated_Bandwidth AS VARCHAR) IN ('nan', '-nan')) THEN 'missing' END,
+         CASE WHEN (CAST(Allocated_Bandwidth AS VARCHAR) IN ('nan', '-nan')) THEN 'NaN' END FROM qos_log
 ) WHERE problem IS NOT NULL
 """
 
