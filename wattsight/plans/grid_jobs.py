@@ -389,3 +389,23 @@ FROM ({_CLASSIFIED_SQL}) GROUP BY meter_id, date
 RULE_MODEL_CONFUSION_SQL = f"""
 SELECT {rule_sql()} AS rule_type, fault_type AS model_type, count(*) AS n FROM ({_CLASSIFIED_SQL}) GROUP BY ALL
 """
+
+STREAM_FAULT_CLASSIFICATION_SQL = f"""
+SELECT reading_id, meter_id, time, date, {', '.join(MEASURES)}, probabilities, fault_type FROM ({_CLASSIFIED_SQL})
+"""
+
+FAULT_ALERTS_SQL = f"""
+SELECT reading_id, time, fault_type,
+       CASE fault_type WHEN 0 THEN '✅ Normal Condition' WHEN 1 THEN '⚠️ Line-to-Ground (LG) Fault Detected!'
+                       WHEN 2 THEN '⚠️ Line-to-Line (LL) Fault Detected!' WHEN 3 THEN '⚠️ Three-Phase (LLLG) Fault Detected!' END AS message,
+       [{', '.join(MEASURES)}] AS readings
+FROM ({_CLASSIFIED_SQL})
+"""
+
+STREAM_FAULT_COUNTS_SQL = f"SELECT fault_type, count(*) AS n FROM ({_CLASSIFIED_SQL}) GROUP BY fault_type"
+
+STREAM_LATEST_READING_SQL = """
+SELECT reading_id, meter_id, time, received_at, voltage_R, voltage_Y, voltage_B, current_R, current_Y, current_B,
+       neutral_current, frequency
+FROM grid_readings ORDER BY time DESC, reading_id DESC LIMIT 1
+"""

@@ -63,13 +63,17 @@ def store_fault_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / F.sum("n").over(day))
 
 
-def model_audit(points: DataFrame, classifier: FaultClassifier) -> DataFrame:
-    """Deployed-model class, rule class and reward for points with all eight fields; works on streams."""
+def model_audit(points: DataFrame, classifier: FaultClassifier, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Deployed-model class, rule class and reward for points with all eight fields; works on streams.
+
+    ``keep`` names extra columns carried through.
+    """
     complete = points.where(all_present([F.col(m) for m in MEASURES]))
     scored = classifier.score(complete.withColumnRenamed("fault_type", "stored_type"))
     return scored.select(
         "point_id",
         "time",
+        *keep,
         "stored_type",
         F.col("fault_type").alias("model_type"),
         rule_fault_label().alias("rule_type"),
