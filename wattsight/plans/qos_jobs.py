@@ -25,6 +25,7 @@ from wattsight.functions.text import (
 )
 from wattsight.operators.knn import knn_regress as knn_predict
 from wattsight.operators.metrics import regression_scores
+from wattsight.operators.scaling import fit_zscore
 from wattsight.operators.splits import kfold_assign as assign_folds
 from wattsight.operators.splits import split_rank, train_test_split as split_rows, validation_roles
 from wattsight.plans.qos_features import CATEGORY, clean_qos, fit_qos_features, qos_model_table
@@ -191,7 +192,7 @@ def standard_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     later rows.
     """
     c = clean_qos(_qos(spark, tables_dir))
-    model = fit_qos_features(c.drop(CATEGORY)).zscore
+    model = fit_zscore(c, ["signal", "latency", "required_mbps"])
     model.save(spark, new_work_dir(spark, "standard-scale") + "/zscore")
     return c.select(
         "row_id",
