@@ -98,8 +98,8 @@ class DenseNetwork:
     def save(self, spark: SparkSession, path: str) -> None:
         spark.createDataFrame(self.rows(), "layer int, unit int, in_unit int, weight double").coalesce(1).write.parquet(path)
 
-    def output_udf(self):
-        """A pandas UDF from a struct of inputs to the output vector.
+    def output_udf(self, vector_input: bool = False):
+        """A pandas UDF from a struct of inputs (or one array column) to the output vector.
 
         The closure holds only NumPy arrays and plain functions, so executors
         need nothing but NumPy and pandas to run it.
@@ -130,7 +130,11 @@ class DenseNetwork:
         def outputs(x: pd.DataFrame) -> pd.Series:
             return pd.Series(list(forward(x.to_numpy(dtype=np.float64))))
 
-        return outputs
+        @F.pandas_udf("array<double>")
+        def vector_outputs(x: pd.Series) -> pd.Series:
+            return pd.Series(list(forward(np.stack(x.to_numpy()).astype(np.float64))))
+
+        return vector_outputs if vector_input else outputs
 
 
 # Activations of the deployed fault classifier: ReLU after layers 1-3, softmax after layer 4.
