@@ -484,3 +484,19 @@ SELECT 'KNN' AS model, count(*) AS n_test, avg((actual - predicted) * (actual -
             ELSE 1 - avg((actual - predicted) * (actual - predicted)) / var_pop(actual) END AS r2
 FROM p
 """
+
+
+def approx_knn_predictions(qos: DataFrame, k: int = 5, **options) -> DataFrame:
+    """``row_id, predicted, actual, mean_d2`` for every test line, from grid-cell neighbour search."""
+    from wattsight.operators.approx_knn import approx_knn_regress as approx_predict
+
+    prepared = qos_model_table(qos)
+    preds = approx_predict(prepared.train, prepared.test, k=k, n_train=prepared.sizes.n_train, **options)
+    return preds.join(prepared.test.select("row_id", F.col("label").alias("actual")), "row_id", "right").select(
+        "row_id", "predicted", "actual", "mean_d2"
+    )
+
+
+def approx_knn_regress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate five-nearest-neighbour prediction for every test line, for large tables."""
+    return approx_knn_predictions(_qos(spark, tables_dir)).select("row_id", "predicted", "actual")
