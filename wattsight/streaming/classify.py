@@ -26,8 +26,10 @@ from wattsight.plans.grid_jobs import CLASSIFIED_COLUMNS, classify_readings, loa
 from wattsight.session import new_work_dir
 from wattsight.streaming.sources import file_stream, table_stream
 
-# How far arrival times may run backwards before a repeated delivery is no longer recognised.
-DEFAULT_DEDUP_DELAY = "1 day"
+# How far behind the newest delivery a delivery may arrive and still be de-duplicated and kept.
+# The de-duplication state holds this much arrival time of reading ids; a reading delivered
+# later than this behind the newest one counts as lost by the stream.
+DEFAULT_DEDUP_DELAY = "7 days"
 
 STORE_SCHEMA = T.StructType(
     [
