@@ -50,7 +50,10 @@ class OneHotModel:
 
     def indicators(self, value: Column | str | None = None) -> list[Column]:
         """One 0.0 / 1.0 column per category, in vocabulary order."""
-        idx = self.index(value)
+        return self.indicators_of_index(self.index(value))
+
+    def indicators_of_index(self, idx: Column) -> list[Column]:
+        """Indicators from an already computed vocabulary position."""
         return [F.when(idx == F.lit(i), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(self.size)]
 
     def vector(self, value: Column | str | None = None) -> Column:

@@ -58,15 +58,20 @@ class QosFeatureModel:
             names += self.category.feature_names()
         return names
 
-    def feature_columns(self) -> list[Column]:
+    def feature_columns(self, category_index: Column | None = None) -> list[Column]:
         cols = [F.coalesce(self.zscore.scaled(c), F.lit(0.0)) for c in NUMERIC_FEATURES.values()]
         if self.category is not None:
-            cols += self.category.indicators(CATEGORY)
+            idx = self.category.index(CATEGORY) if category_index is None else category_index
+            cols += self.category.indicators_of_index(idx)
         return cols
 
     def transform(self, cleaned: DataFrame) -> DataFrame:
         """Add ``features``: the scaled numeric features then one indicator per category."""
-        return cleaned.withColumn("features", F.array(*self.feature_columns()))
+        if self.category is None:
+            return cleaned.withColumn("features", F.array(*self.feature_columns()))
+        indexed = cleaned.withColumn("_category_index", self.category.index(CATEGORY))
+        features = F.array(*self.feature_columns(F.col("_category_index")))
+        return indexed.withColumn("features", features).drop("_category_index")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.zscore.save(spark, f"{path}/zscore")
