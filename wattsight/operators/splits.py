@@ -12,7 +12,7 @@ import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattsight.functions.hashing import hash32
@@ -67,6 +67,50 @@ def train_test_split(
     return ranked.withColumn("is_test", F.col("split_rank") < F.lit(sizes.n_test)), sizes
 
 
+def split_segments(df: DataFrame, cuts: list[int], key: str = "row_id", seed: int = DEFAULT_SEED,
+                   out: str = "segment") -> DataFrame:
+    """Add ``out``: how many of the split-order positions ``cuts`` lie at or before each row's position.
+
+    With ``cuts = [n_test]`` segment 0 is the test set and 1 the training set.
+    Unlike :func:`split_rank` no window runs over all rows: per-bucket counts
+    locate the bucket holding each cut, and only the rows of those few buckets
+    are ranked.
+    """
+    hashed = df.withColumn("_split_hash", hash32(seed, key)).withColumn("_bucket", hash_bucket("_split_hash"))
+    counts = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("_after", F.sum("_n").over(upto)).withColumn("_before", F.col("_after") - F.col("_n"))
+    bounds = []
+    for c in cuts:
+        row = cum.where((F.col("_before") < F.lit(c)) & (F.col("_after") >= F.lit(c))).select("_bucket", "_before").first()
+        bounds.append((c, row["_bucket"], c - row["_before"]) if row is not None else (c, None, None))
+    edge_buckets = sorted({b for _, b, _ in bounds if b is not None})
+    local = Window.partitionBy("_bucket").orderBy("_split_hash", key)
+    edges = (
+        hashed.where(F.col("_bucket").isin(edge_buckets))
+        .select(key, "_bucket", (F.row_number().over(local) - F.lit(1)).alias("_local"))
+        if edge_buckets else None
+    )
+    flagged = hashed.join(F.broadcast(edges.select(key, "_local")), key, "left") if edges is not None else hashed.withColumn("_local", F.lit(None).cast("long"))
+    segment = F.lit(0)
+    for c, b, r in bounds:
+        if b is None:
+            past = F.lit(c <= 0)
+        else:
+            past = (F.col("_bucket") > F.lit(b)) | ((F.col("_bucket") == F.lit(b)) & (F.col("_local") >= F.lit(r)))
+        segment = segment + past.cast("int")
+    return flagged.withColumn(out, segment).drop("_split_hash", "_bucket", "_local")
+
+
+def test_flags(df: DataFrame, key: str = "row_id", seed: int = DEFAULT_SEED,
+               test_share: str | float = DEFAULT_TEST_SHARE) -> tuple[DataFrame, SplitSizes]:
+    """Add ``is_test`` only (no split positions), for jobs that do not need the order itself."""
+    n = df.count()
+    sizes = SplitSizes(n, test_size(n, test_share))
+    seg = split_segments(df, [sizes.n_test], key, seed)
+    return seg.withColumn("is_test", F.col("segment") == F.lit(0)).drop("segment"), sizes
+
+
 def validation_roles(
     df: DataFrame,
     key: str = "row_id",

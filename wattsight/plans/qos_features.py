@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wattsight.functions.text import bandwidth_mbps, format_time_of_day, nan_to_null
 from wattsight.operators.encoding import OneHotModel, fit_one_hot
 from wattsight.operators.scaling import ZScoreModel, fit_zscore
-from wattsight.operators.splits import SplitSizes, train_test_split
+from wattsight.operators.splits import SplitSizes, test_flags, train_test_split
 
 CATEGORY = "Application_Type"
 LABEL = "Allocated_Bandwidth"
@@ -110,8 +110,13 @@ class QosModelTable:
         return self.table.where(F.col("is_test"))
 
 
-def qos_model_table(qos: DataFrame) -> QosModelTable:
-    """Clean, fit, encode and split: ``row_id, features, label, split_rank, is_test`` plus report columns."""
+def qos_model_table(qos: DataFrame, positions: bool = False) -> QosModelTable:
+    """Clean, fit, encode and split: ``row_id, features, label, is_test`` plus report columns.
+
+    With ``positions`` the table also carries ``split_rank``, each line's
+    0-based position in split order (one more window over all rows); without
+    it only the test flag is computed.
+    """
     from pyspark import StorageLevel
 
     cleaned = clean_qos(qos)
@@ -123,6 +128,6 @@ def qos_model_table(qos: DataFrame) -> QosModelTable:
         "features",
         "label",
     )
-    split, sizes = train_test_split(encoded)
+    split, sizes = train_test_split(encoded) if positions else test_flags(encoded)
     table = split.persist(StorageLevel.MEMORY_AND_DISK)
     return QosModelTable(table, model, sizes)

@@ -27,7 +27,7 @@ from wattsight.operators.knn import knn_regress as knn_predict
 from wattsight.operators.metrics import regression_scores
 from wattsight.operators.scaling import fit_zscore
 from wattsight.operators.splits import kfold_assign as assign_folds
-from wattsight.operators.splits import split_rank, train_test_split as split_rows, validation_roles
+from wattsight.operators.splits import split_rank, test_flags, train_test_split as split_rows, validation_roles
 from wattsight.plans.qos_features import CATEGORY, clean_qos, fit_qos_features, qos_model_table
 from wattsight.plans.sql_parts import (
     DECIMAL_RE_SQL,
@@ -330,7 +330,7 @@ SELECT * FROM (
 # ---------------------------------------------------------------- splits
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded split of the QoS log: the first ceil(0.2 n) lines in hash order are test."""
-    split, _ = split_rows(_qos(spark, tables_dir).select("row_id"))
+    split, _ = test_flags(_qos(spark, tables_dir).select("row_id"))
     return split.select("row_id", "is_test")
 
 
