@@ -114,11 +114,9 @@ def test_split_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual and predicted bandwidth per model and line, with a gap-free sample index per model."""
     pairs = forecast_pairs(*_tables(spark, tables_dir)).select("model", "row_id", "actual", "predicted")
-    max_id = pairs.agg(F.max("row_id")).first()[0] or 0
-    indexed = gap_free_index(
-        pairs, ["row_id"], key_bucket(F.col("row_id") - F.lit(0), max(0, max_id)) if max_id >= 0 else F.lit(0),
-        partition_cols=["model"], out="sample_index",
-    )
+    lo, hi = pairs.agg(F.min("row_id"), F.max("row_id")).first()
+    widest = max(abs(lo or 0), abs(hi or 0))
+    indexed = gap_free_index(pairs, ["row_id"], key_bucket("row_id", widest), partition_cols=["model"], out="sample_index")
     return indexed.select("model", "row_id", "sample_index", "actual", "predicted")
 
 

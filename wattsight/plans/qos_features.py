@@ -18,6 +18,7 @@ from wattsight.functions.text import bandwidth_mbps, format_time_of_day, nan_to_
 from wattsight.operators.encoding import OneHotModel, fit_one_hot
 from wattsight.operators.scaling import ZScoreModel, fit_zscore
 from wattsight.operators.splits import SplitSizes, test_flags, train_test_split
+from wattsight.session import checkpoint_root
 
 CATEGORY = "Application_Type"
 LABEL = "Allocated_Bandwidth"
@@ -117,8 +118,6 @@ def qos_model_table(qos: DataFrame, positions: bool = False) -> QosModelTable:
     0-based position in split order (one more window over all rows); without
     it only the test flag is computed.
     """
-    from pyspark import StorageLevel
-
     cleaned = clean_qos(qos)
     model = fit_qos_features(cleaned)
     encoded = model.transform(cleaned).select(
@@ -129,5 +128,8 @@ def qos_model_table(qos: DataFrame, positions: bool = False) -> QosModelTable:
         "label",
     )
     split, sizes = train_test_split(encoded) if positions else test_flags(encoded)
-    table = split.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(qos.sparkSession)
+    # The table feeds several branches (training rows, test rows, counts); a reliable
+    # checkpoint computes it once and cuts the lineage back to the scan.
+    table = split.checkpoint(eager=True)
     return QosModelTable(table, model, sizes)

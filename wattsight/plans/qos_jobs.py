@@ -411,7 +411,6 @@ def prepare_features(spark: SparkSession, qos: DataFrame, out_dir: str) -> DataF
     quarantine.write.parquet(f"{out_dir}/quarantine")
     cols = ["row_id", "time_of_day", "required_mbps", "features", "label", "is_test"]
     prepared.table.select(*cols).write.parquet(f"{out_dir}/prepared")
-    prepared.table.unpersist()
     return spark.read.parquet(f"{out_dir}/prepared")
 
 
