@@ -70,6 +70,8 @@ JOBS = {
     "stream_latest_reading": (latest.stream_latest_reading, grid_jobs.STREAM_LATEST_READING_SQL),
     "stream_model_audit": (audit.stream_model_audit, point_jobs.STREAM_MODEL_AUDIT_SQL),
     "grid_store_upsert": (store_jobs.grid_store_upsert, grid_jobs.STREAM_FAULT_CLASSIFICATION_SQL),
+    "forecast_coverage": (forecast_reports.forecast_coverage, forecast_reports.FORECAST_COVERAGE_SQL),
+    "stored_model_confusion": (point_jobs.stored_model_confusion, point_jobs.STORED_MODEL_CONFUSION_SQL),
 }
 
 

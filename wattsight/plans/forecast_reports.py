@@ -271,3 +271,48 @@ SELECT q.row_id, {tod_format_sql('q.Timestamp')} AS time_of_day, {mbps_sql('q.Re
 FROM qos_log q LEFT JOIN c ON q.row_id = c.row_id
 GROUP BY q.row_id, q.Timestamp, q.Required_Bandwidth, q.Allocated_Bandwidth
 """
+
+
+def forecast_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per model: how much of the QoS log its forecasts cover, and how many log rows were invalid or re-scored.
+
+    ``n_lines`` counts the log's lines, ``n_covered`` those with a current
+    valid forecast of the model; ``n_logged`` counts the model's forecast rows,
+    ``n_invalid`` those with a NULL or NaN prediction, ``n_unmatched`` those for
+    a line absent from the log and ``n_rescored`` the (line, model) pairs with
+    more than one valid forecast.
+    """
+    qos, forecasts = _tables(spark, tables_dir)
+    lines = qos.select("row_id").distinct()
+    n_lines = lines.count()
+    valid = F.col("predicted").isNotNull() & ~F.isnan("predicted")
+    per_pair = forecasts.groupBy("model", "row_id").agg(
+        F.count(F.lit(1)).alias("logged"), F.count(F.when(valid, 1)).alias("valid")
+    )
+    marked = per_pair.join(lines.withColumn("in_log", F.lit(True)), "row_id", "left")
+    return marked.groupBy("model").agg(
+        F.lit(n_lines).cast("bigint").alias("n_lines"),
+        F.count(F.when((F.col("valid") > 0) & F.col("in_log").isNotNull(), 1)).alias("n_covered"),
+        F.sum("logged").alias("n_logged"),
+        F.sum(F.col("logged") - F.col("valid")).alias("n_invalid"),
+        F.sum(F.when(F.col("in_log").isNull(), F.col("logged")).otherwise(F.lit(0))).alias("n_unmatched"),
+        F.count(F.when(F.col("valid") > 1, 1)).alias("n_rescored"),
+    ).withColumn("coverage", F.when(F.col("n_lines") > 0, F.col("n_covered") / F.col("n_lines"))).select(
+        "model", "n_lines", "n_covered", "coverage", "n_logged", "n_invalid", "n_unmatched", "n_rescored"
+    )
+
+
+FORECAST_COVERAGE_SQL = """
+WITH l AS (SELECT DISTINCT row_id FROM qos_log),
+p AS (SELECT model, row_id, count(*) AS logged,
+             count(*) FILTER (WHERE predicted IS NOT NULL AND CAST(predicted AS VARCHAR) NOT IN ('nan', '-nan')) AS valid
+      FROM bandwidth_forecasts GROUP BY model, row_id),
+m AS (SELECT p.*, l.row_id IS NOT NULL AS in_log FROM p LEFT JOIN l ON p.row_id = l.row_id)
+SELECT model, (SELECT count(*) FROM l) AS n_lines,
+       count(*) FILTER (WHERE valid > 0 AND in_log) AS n_covered,
+       count(*) FILTER (WHERE valid > 0 AND in_log) / (SELECT count(*) FROM l) AS coverage,
+       sum(logged) AS n_logged, sum(logged - valid) AS n_invalid,
+       coalesce(sum(logged) FILTER (WHERE NOT in_log), 0) AS n_unmatched,
+       count(*) FILTER (WHERE valid > 1) AS n_rescored
+FROM m GROUP BY model
+"""

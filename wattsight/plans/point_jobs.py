@@ -157,3 +157,16 @@ SELECT date_trunc('hour', time) AS hour, count(*) AS n_points, sum(reward) AS re
        sum(reward) / count(*) AS mean_reward, count(*) FILTER (WHERE reward < 0) AS n_disagree
 FROM ({_MODEL_AUDIT_SQL}) GROUP BY ALL
 """
+
+
+def stored_model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of (stored class, current deployed-model class) over the stored points with all eight fields.
+
+    Shows whether the classes already in the store still agree with the model
+    now deployed; NULL stored classes form their own row.
+    """
+    audit = model_audit(kept_points(_points(spark, tables_dir)), load_classifier(spark, tables_dir))
+    return audit.groupBy("stored_type", "model_type").agg(F.count(F.lit(1)).alias("n"))
+
+
+STORED_MODEL_CONFUSION_SQL = f"SELECT stored_type, model_type, count(*) AS n FROM ({_MODEL_AUDIT_SQL}) GROUP BY ALL"
