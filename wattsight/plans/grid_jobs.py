@@ -26,7 +26,7 @@ from wattsight.functions.text import nan_to_null
 from wattsight.operators.network import FaultClassifier, deployed_classifier
 from wattsight.operators.scaling import fit_minmax
 from wattsight.plans.sql_parts import network_sql, rule_sql
-from wattsight.session import new_work_dir
+from wattsight.session import checkpoint_root, new_work_dir
 from wattsight.sources.tables import GRID_READINGS, read_table
 
 READING_COLUMNS = [f.name for f in GRID_READINGS.fields]
@@ -293,9 +293,16 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.unix_micros("time").alias("t_us"),
         F.unix_micros("received_at").alias("r_us"),
     ).withColumn("bucket", F.floor(F.col("t_us") / F.lit(3_600_000_000)))
+    # Both the row-level window and the per-bucket table read the de-duplicated rows;
+    # a checkpoint of these four narrow columns spares a second scan and shuffle.
+    checkpoint_root(r.sparkSession)
+    r = r.checkpoint(eager=True)
     inside = Window.partitionBy("meter_id", "bucket").orderBy("t_us").rangeBetween(1, Window.unboundedFollowing)
-    local = r.withColumn("later_min_in_bucket", F.min("r_us").over(inside))
-    buckets = r.groupBy("meter_id", "bucket").agg(F.min("r_us").alias("bucket_min"))
+    whole = Window.partitionBy("meter_id", "bucket")
+    local = r.withColumns(
+        {"later_min_in_bucket": F.min("r_us").over(inside), "bucket_min": F.min("r_us").over(whole)}
+    )
+    buckets = local.groupBy("meter_id", "bucket").agg(F.min("bucket_min").alias("bucket_min"))
     after = Window.partitionBy("meter_id").orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
     later_buckets = buckets.withColumn("later_min_buckets", F.min("bucket_min").over(after)).drop("bucket_min")
     joined = local.join(later_buckets, ["meter_id", "bucket"], "inner")
