@@ -145,3 +145,23 @@ def test_latest_point_of_empty_store_is_no_row(spark):
     schema = ("point_id long, time timestamp, fault_type int, voltage_R double, voltage_Y double, voltage_B double, "
               "current_R double, current_Y double, current_B double, neutral_current double, frequency double")
     assert latest_point(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_error_quantiles_hit_allowed_ranks(spark, small_tables):
+    from wattsight.plans.forecast_reports import forecast_error_quantiles, forecast_pairs
+    from wattsight.sources.tables import read_table
+
+    got = {r["model"]: r for r in forecast_error_quantiles(spark, small_tables).collect()}
+    pairs = forecast_pairs(read_table(spark, small_tables, "qos_log"), read_table(spark, small_tables, "bandwidth_forecasts"))
+    errors = {}
+    for r in pairs.select("model", F.abs(F.col("actual") - F.col("predicted")).alias("e")).collect():
+        errors.setdefault(r["model"], []).append(r["e"])
+    assert set(got) == set(errors)
+    for model, errs in errors.items():
+        errs.sort()
+        n = len(errs)
+        assert got[model]["n"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[model][col]
+            ranks = [i + 1 for i, e in enumerate(errs) if e == v]
+            assert ranks and any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks), (model, col)

@@ -14,6 +14,7 @@ JOBS = {
     "qos_knn_scorecard": (qos_jobs.qos_knn_scorecard, qos_jobs.QOS_KNN_SCORECARD_SQL),
     "knn_regress": (qos_jobs.knn_regress, qos_jobs.KNN_REGRESS_SQL),
     "qos_scan": (qos_jobs.qos_scan, qos_jobs.QOS_SCAN_SQL),
+    "qos_feature_prep": (qos_jobs.qos_feature_prep, qos_jobs.QOS_FEATURE_PREP_SQL),
     "normalize_bandwidth": (qos_jobs.normalize_bandwidth, qos_jobs.NORMALIZE_BANDWIDTH_SQL),
     "parse_time_of_day": (qos_jobs.parse_time_of_day, qos_jobs.PARSE_TIME_OF_DAY_SQL),
     "format_time_of_day": (qos_jobs.format_time_of_day, qos_jobs.FORMAT_TIME_OF_DAY_SQL),

@@ -499,3 +499,15 @@ def approx_knn_predictions(qos: DataFrame, k: int = 5, **options) -> DataFrame:
 def approx_knn_regress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate five-nearest-neighbour prediction for every test line, for large tables."""
     return approx_knn_predictions(_qos(spark, tables_dir)).select("row_id", "predicted", "actual")
+
+
+QOS_FEATURE_PREP_SQL = f"""
+WITH f AS ({_FEATURES_SQL}),
+v AS (SELECT a, CAST(row_number() OVER (ORDER BY a IS NULL, a COLLATE "C") - 1 AS INT) AS idx
+      FROM (SELECT DISTINCT Application_Type AS a FROM qos_log)),
+k AS (SELECT count(*) AS k FROM v)
+SELECT q.row_id, {tod_format_sql('q.Timestamp')} AS time_of_day, {mbps_sql('q.Required_Bandwidth')} AS required_mbps,
+       list_concat([f.z1, f.z2, f.z3], list_transform(range(k.k), lambda i: CASE WHEN i = v.idx THEN 1.0 ELSE 0.0 END)) AS features,
+       f.label, f.is_test
+FROM qos_log q JOIN f ON q.row_id = f.row_id JOIN v ON q.Application_Type IS NOT DISTINCT FROM v.a CROSS JOIN k
+"""
