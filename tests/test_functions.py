@@ -165,3 +165,19 @@ def test_error_quantiles_hit_allowed_ranks(spark, small_tables):
             v = got[model][col]
             ranks = [i + 1 for i, e in enumerate(errs) if e == v]
             assert ranks and any(abs(rank - q * n) <= 0.01 * n + 1 for rank in ranks), (model, col)
+
+
+def test_utc_parts_ignore_session_time_zone(spark):
+    import datetime
+
+    from wattsight.functions.instants import utc_date, utc_hour_start
+
+    df = spark.createDataFrame([(1772409000000000,)], "us long").select(F.timestamp_micros("us").alias("t"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        row = df.select(utc_date("t").alias("d"), F.unix_micros(utc_hour_start("t")).alias("h")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["d"] == datetime.date(2026, 3, 1)
+    assert row["h"] == 1772409000000000 // 3_600_000_000 * 3_600_000_000

@@ -22,6 +22,7 @@ from wattsight.functions.faults import (
     rule_fault_label as rule_label,
 )
 from wattsight.functions.hashing import uniform
+from wattsight.functions.instants import utc_date
 from wattsight.functions.text import nan_to_null
 from wattsight.operators.network import FaultClassifier, deployed_classifier
 from wattsight.operators.scaling import fit_minmax
@@ -353,7 +354,7 @@ def classify_readings(readings: DataFrame, classifier: FaultClassifier) -> tuple
     complete = all_present([F.col(m) for m in MEASURES])
     ok = filled.where(complete)
     bad = filled.where(~complete)
-    scored = classifier.score(ok).withColumn("date", F.to_date("time"))
+    scored = classifier.score(ok).withColumn("date", utc_date("time"))
     return scored.select(*CLASSIFIED_COLUMNS), bad
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsight.functions.faults import MEASURES, all_present, detection_reward, rule_fault_label
+from wattsight.functions.instants import utc_date, utc_hour_start
 from wattsight.operators.network import FaultClassifier
 from wattsight.plans.grid_jobs import classified_readings, load_classifier
 from wattsight.plans.sql_parts import network_sql, rule_sql
@@ -58,7 +59,7 @@ def stored_prediction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def store_fault_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each stored fault class per UTC day."""
     p = kept_points(_points(spark, tables_dir))
-    counts = p.groupBy(F.to_date("time").alias("date"), "fault_type").agg(F.count(F.lit(1)).alias("n"))
+    counts = p.groupBy(utc_date("time").alias("date"), "fault_type").agg(F.count(F.lit(1)).alias("n"))
     day = Window.partitionBy("date")
     return counts.withColumn("share", F.col("n") / F.sum("n").over(day))
 
@@ -83,7 +84,7 @@ def model_audit(points: DataFrame, classifier: FaultClassifier, keep: tuple[str,
 def audit_reward_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly total and mean detection reward of the deployed model over the stored points."""
     audit = model_audit(kept_points(_points(spark, tables_dir)), load_classifier(spark, tables_dir))
-    return audit.groupBy(F.date_trunc("hour", "time").alias("hour")).agg(
+    return audit.groupBy(utc_hour_start("time").alias("hour")).agg(
         F.count(F.lit(1)).alias("n_points"),
         F.sum("reward").alias("reward_sum"),
         F.count(F.when(F.col("reward") < 0, 1)).alias("n_disagree"),

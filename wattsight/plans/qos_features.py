@@ -111,12 +111,13 @@ class QosModelTable:
         return self.table.where(F.col("is_test"))
 
 
-def qos_model_table(qos: DataFrame, positions: bool = False) -> QosModelTable:
+def qos_model_table(qos: DataFrame, positions: bool = False, materialize: bool = True) -> QosModelTable:
     """Clean, fit, encode and split: ``row_id, features, label, is_test`` plus report columns.
 
     With ``positions`` the table also carries ``split_rank``, each line's
     0-based position in split order (one more window over all rows); without
-    it only the test flag is computed.
+    it only the test flag is computed. ``materialize`` checkpoints the table
+    for callers that read it more than once.
     """
     cleaned = clean_qos(qos)
     model = fit_qos_features(cleaned)
@@ -128,6 +129,8 @@ def qos_model_table(qos: DataFrame, positions: bool = False) -> QosModelTable:
         "label",
     )
     split, sizes = train_test_split(encoded) if positions else test_flags(encoded)
+    if not materialize:
+        return QosModelTable(split, model, sizes)
     checkpoint_root(qos.sparkSession)
     # The table feeds several branches (training rows, test rows, counts); a reliable
     # checkpoint computes it once and cuts the lineage back to the scan.

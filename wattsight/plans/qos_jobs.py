@@ -393,7 +393,7 @@ SELECT row_id, split_rank AS sample_index FROM s WHERE split_rank < ceil(n / 5.0
 # ---------------------------------------------------------------- feature preparation
 def prepare_features(spark: SparkSession, qos: DataFrame, out_dir: str) -> DataFrame:
     """Write the model-ready table, the quarantine of malformed values and the fitted state to ``out_dir``."""
-    prepared = qos_model_table(qos)
+    prepared = qos_model_table(qos, materialize=False)
     prepared.features.save(spark, f"{out_dir}/features")
     quarantine = qos.select(
         "row_id",

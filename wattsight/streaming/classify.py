@@ -72,9 +72,9 @@ class StreamPaths:
         return f"{self.root}/checkpoints/{name}"
 
 
-def _run(writer, available_now: bool = True):
+def _run(writer, available_now: bool = True, wait: bool = True):
     q = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    if available_now:
+    if available_now and wait:
         q.awaitTermination()
     return q
 
@@ -98,7 +98,11 @@ def start_store_stream(readings: DataFrame, classifier: FaultClassifier, paths:
         .option("checkpointLocation", paths.checkpoint("quarantine"))
         .outputMode("append")
     )
-    return _run(store, available_now), _run(quarantine, available_now)
+    queries = (_run(store, available_now, wait=False), _run(quarantine, available_now, wait=False))
+    if available_now:
+        for q in queries:
+            q.awaitTermination()
+    return queries
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
