@@ -24,12 +24,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattsight.operators.knn import CANDIDATE_SCHEMA, _block_top_k, nearest_neighbours
+from wattsight.operators.knn import CANDIDATE_SCHEMA, block_top_k, nearest_neighbours
 from wattsight.session import checkpoint_root
 
 
 def _grouped_top_k(k: int, group: list[str]):
-    top_k = _block_top_k(k)
+    top_k = block_top_k(k)
 
     def grouped(_key, queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
         if len(queries) == 0 or len(train) == 0:
