@@ -56,3 +56,21 @@ def test_grid_cells_fall_back_when_a_cell_is_sparse(spark):
     t, q, *_ = _frames(spark, n_train=40, n_query=10, dims=3)
     rows = approx_knn_regress(t, q, k=5, grid_dims=3, cell_width=0.05).collect()
     assert len(rows) == 10 and all(r["predicted"] is not None for r in rows)
+
+
+def test_many_blocks_on_the_log_match_sql(spark, data_root):
+    import os
+
+    from tests.compare import assert_same, duck
+    from wattsight.plans.qos_jobs import KNN_REGRESS_SQL, knn_predictions
+    from wattsight.sources.tables import read_table
+
+    tables = os.path.join(data_root, "sf0.01")
+    # Keep every shuffle partition, so blocks of one group must meet across partitions.
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        preds = knn_predictions(read_table(spark, tables, "qos_log"), train_block_rows=700, query_block_rows=150)
+        assert_same(preds.select("row_id", "predicted", "actual"), duck(tables), KNN_REGRESS_SQL)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
