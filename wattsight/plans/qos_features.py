@@ -1,8 +1,8 @@
 """Cleaning and feature preparation of the network QoS log.
 
-The reference order is kept on purpose: bandwidth text is converted to Mbps
-first, the numeric features are z-scored over *all* rows and the category is
-one-hot encoded over all rows, and only then is the log split. Missing
+The job's established order is kept on purpose: bandwidth text is converted
+to Mbps first, the numeric features are z-scored over *all* rows and the
+category is one-hot encoded over all rows, and only then is the log split. Missing
 features become 0 after scaling (so they impute the mean); a missing label
 becomes a literal 0.
 """
