@@ -181,3 +181,28 @@ def test_utc_parts_ignore_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["d"] == datetime.date(2026, 3, 1)
     assert row["h"] == 1772409000000000 // 3_600_000_000 * 3_600_000_000
+
+
+def test_strict_modes_fail_on_the_log(spark, small_tables):
+    from wattsight.plans.qos_jobs import bandwidth_to_mbps, time_of_day
+    from wattsight.sources.tables import read_table
+
+    qos = read_table(spark, small_tables, "qos_log")
+    with pytest.raises(PySparkException, match="malformed bandwidth: '"):
+        bandwidth_to_mbps(qos, strict=True).collect()
+    with pytest.raises(PySparkException, match="invalid time of day: '"):
+        time_of_day(qos, strict=True).collect()
+    lenient = bandwidth_to_mbps(qos).where("status = 'malformed'").count()
+    assert lenient > 0
+
+
+def test_validation_passes_good_readings_unchanged(spark, small_tables):
+    from wattsight.plans.grid_jobs import READING_COLUMNS, distinct_readings, split_valid_readings
+    from wattsight.sources.tables import read_table
+
+    readings = read_table(spark, small_tables, "grid_readings")
+    passed, failed = split_valid_readings(readings)
+    distinct = distinct_readings(readings)
+    assert passed.count() + failed.count() == distinct.count()
+    assert passed.columns == READING_COLUMNS
+    assert passed.exceptAll(distinct.select(*READING_COLUMNS)).count() == 0
