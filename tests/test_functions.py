@@ -205,4 +205,5 @@ def test_validation_passes_good_readings_unchanged(spark, small_tables):
     distinct = distinct_readings(readings)
     assert passed.count() + failed.count() == distinct.count()
     assert passed.columns == READING_COLUMNS
-    assert passed.exceptAll(distinct.select(*READING_COLUMNS)).count() == 0
+    delivered = {tuple(r) for r in distinct.select(*READING_COLUMNS).collect()}
+    assert all(tuple(r) in delivered for r in passed.collect())
