@@ -159,8 +159,13 @@ def classify_table_stream(spark: SparkSession, tables_dir: str, root: str | None
 
 
 def stream_fault_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live readings classified as they arrive and appended to the time-series store (final store content)."""
+    """Live readings classified as they arrive and appended to the time-series store (final store content).
+
+    Readings with a missing input go to the quarantine table, and the alert
+    stream emits one alert per stored reading.
+    """
     paths = classify_table_stream(spark, tables_dir)
+    start_alert_stream(spark, paths)
     return read_store(spark, paths.store)
 
 
