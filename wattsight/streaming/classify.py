@@ -115,8 +115,11 @@ def store_stream(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.readStream.schema(STORE_SCHEMA).parquet(store_dir)
 
 
-def start_alert_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True):
-    """One alert per classified reading, normal ones included, appended to the alert table."""
+def start_alert_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True, console: bool = False):
+    """One alert per classified reading, normal ones included, appended to the alert table.
+
+    With ``console`` the alerts are printed as they arrive instead (for an operator's terminal).
+    """
     alerts = store_stream(spark, paths.store).select(
         "reading_id",
         "time",
@@ -124,6 +127,14 @@ def start_alert_stream(spark: SparkSession, paths: StreamPaths, available_now: b
         fault_message("fault_type").alias("message"),
         F.array(*[F.col(m) for m in MEASURES]).alias("readings"),
     )
+    if console:
+        writer = (
+            alerts.select("reading_id", "time", "message").writeStream.format("console")
+            .option("truncate", False)
+            .option("checkpointLocation", paths.checkpoint("console-alerts"))
+            .outputMode("append")
+        )
+        return _run(writer, available_now)
     writer = (
         alerts.writeStream.format("parquet")
         .option("path", paths.alerts)
