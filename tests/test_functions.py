@@ -207,3 +207,16 @@ def test_validation_passes_good_readings_unchanged(spark, small_tables):
     assert passed.columns == READING_COLUMNS
     delivered = {tuple(r) for r in distinct.select(*READING_COLUMNS).collect()}
     assert all(tuple(r) in delivered for r in passed.collect())
+
+
+def test_point_bodies_with_trailing_text_are_unreadable(spark):
+    from wattsight.sources.points import kept_points, unreadable_points
+
+    good = '{"measurement":"grid_data","tags":{"fault_type":"2"},"fields":{"voltage_R":10,"frequency":50}}'
+    rows = [(1, "2026-03-01 00:00:00", good), (2, "2026-03-01 00:00:01", good + " trailing"),
+            (3, "2026-03-01 00:00:02", good[:40]), (4, "2026-03-01 00:00:00", good)]
+    df = spark.createDataFrame(rows, "point_id long, t string, body string").selectExpr("point_id", "timestamp(t) AS time", "body")
+    assert [r["point_id"] for r in kept_points(df).collect()] == [1]
+    assert sorted(r["point_id"] for r in unreadable_points(df).collect()) == [2, 3]
+    kept = kept_points(df).first()
+    assert kept["fault_type"] == 2 and kept["voltage_R"] == 10.0 and kept["frequency"] == 50.0 and kept["voltage_Y"] is None

@@ -27,6 +27,8 @@ POINT_BODY = T.StructType(
 )
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# A body holding one JSON object: '{' ... '}' with only white space around it.
+OBJECT_PATTERN = r"(?s)^\s*\{.*\}\s*$"
 
 
 def parse_body(body: Column | str) -> Column:
@@ -46,7 +48,9 @@ def typed_points(points: DataFrame) -> DataFrame:
     Works on batch and streaming frames.
     """
     j = points.withColumn("_j", parse_body("body"))
-    valid = F.col("_j.measurement").isNotNull() | F.col(f"_j.{CORRUPT}").isNull()
+    # The JSON reader stops after the first complete object, so text trailing it is checked here.
+    one_object = F.col("body").rlike(OBJECT_PATTERN)
+    valid = one_object & (F.col("_j.measurement").isNotNull() | F.col(f"_j.{CORRUPT}").isNull())
     return j.select(
         "point_id",
         "time",
@@ -67,7 +71,7 @@ def collapse_rewrites(points: DataFrame) -> DataFrame:
 def kept_points(points: DataFrame) -> DataFrame:
     """Distinct points with a valid body of the grid measurement, fields typed."""
     typed = typed_points(collapse_rewrites(points))
-    return typed.where(F.col("measurement") == F.lit(MEASUREMENT)).select(
+    return typed.where(F.col("valid_json") & (F.col("measurement") == F.lit(MEASUREMENT))).select(
         "point_id", "time", "fault_type", "meter", *MEASURES
     )
 

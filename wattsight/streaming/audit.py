@@ -23,7 +23,7 @@ AUDIT_COLUMNS = ["point_id", "time", "stored_type", "model_type", "rule_type", "
 
 
 def start_audit_stream(points: DataFrame, classifier: FaultClassifier, out_dir: str, checkpoint: str, available_now: bool = True):
-    typed = typed_points(points).where(F.col("measurement") == F.lit(MEASUREMENT)).withColumn("body_digest", F.sha2("body", 256))
+    typed = typed_points(points).where(F.col("valid_json") & (F.col("measurement") == F.lit(MEASUREMENT))).withColumn("body_digest", F.sha2("body", 256))
     scored = model_audit(typed, classifier, keep=("body_digest",))
     writer = (
         scored.writeStream.format("parquet")
