@@ -78,3 +78,22 @@ def test_csv_reader_types_text_columns(spark, scratch):
     rows = read_qos_csv(spark, path).orderBy("row_id").collect()
     assert rows[0]["Signal_Strength"] == -80.0 and rows[0]["Timestamp"] == "10:00:00"
     assert rows[1]["Signal_Strength"] is None and rows[1]["Latency"] is None and rows[1]["Allocated_Bandwidth"] is None
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.integers(1, 400), st.integers(0, 10**9))
+def test_split_flags_agree_with_split_ranks(spark, n, offset):
+    from pyspark.sql import functions as F
+
+    from wattsight.operators.splits import split_segments, test_flags, train_test_split
+
+    df = spark.range(n).select((F.col("id") * 7 + F.lit(offset)).alias("row_id"))
+    ranked, sizes = train_test_split(df)
+    flagged, sizes2 = test_flags(df.repartition(3))
+    assert sizes == sizes2 and sizes.n_test == -(-n // 5)
+    assert sorted(ranked.select("row_id", "is_test").collect()) == sorted(flagged.select("row_id", "is_test").collect())
+    cut = sizes.n_test + (sizes.n_train * 4) // 5
+    segs = {r["row_id"]: r["segment"] for r in split_segments(df, [sizes.n_test, cut]).collect()}
+    for r in ranked.select("row_id", "split_rank").collect():
+        want = int(r["split_rank"] >= sizes.n_test) + int(r["split_rank"] >= cut)
+        assert segs[r["row_id"]] == want
