@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,29 +25,83 @@ from wattsight.operators.scaling import MinMaxModel
 # Largest weight table accepted for scoring with the weights inside the task closure.
 MAX_WEIGHTS = 5_000_000
 
-_SQRT_HALF = 0.7071067811865476
-
+def network_math(widths: list[int], kinds: list[str], drops: list[float], loss_kind: str):
+    """Forward pass, backward pass and summed metrics of a dense network, as NumPy closures.
+
+    The closures use only NumPy and math, so they travel to executors by value.
+    ``backward`` returns the gradient of the mean loss over the batch.
+    """
+
+    def erf(x):
+        a = np.abs(x)
+        t = 1.0 / (1.0 + 0.3275911 * a)
+        poly = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
+        return np.sign(x) * (1.0 - poly * np.exp(-a * a))
+
+    def act(z, kind):
+        if kind == "relu":
+            return np.maximum(z, 0.0)
+        if kind == "gelu":
+            return 0.5 * z * (1.0 + erf(z * 0.7071067811865476))
+        if kind == "softmax":
+            e = np.exp(z - z.max(axis=1, keepdims=True))
+            return e / e.sum(axis=1, keepdims=True)
+        return z
 
-def erf(x: np.ndarray) -> np.ndarray:
-    """Error function by Abramowitz and Stegun 7.1.26 (absolute error below 1.5e-7)."""
-    sign = np.sign(x)
-    a = np.abs(x)
-    t = 1.0 / (1.0 + 0.3275911 * a)
-    poly = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
-    return sign * (1.0 - poly * np.exp(-a * a))
+    def act_grad(z, kind):
+        if kind == "relu":
+            return (z > 0).astype(np.float64)
+        if kind == "gelu":
+            return 0.5 * (1.0 + erf(z * 0.7071067811865476)) + z * np.exp(-0.5 * z * z) / math.sqrt(2 * math.pi)
+        return np.ones_like(z)
 
+    def forward(params, x, rng=None):
+        h = x
+        cache = []
+        for li in range(len(widths)):
+            w, b = params[2 * li], params[2 * li + 1]
+            z = h @ w + b
+            a = act(z, kinds[li])
+            mask = None
+            if rng is not None and drops[li] > 0:
+                keep = 1.0 - drops[li]
+                mask = (rng.random(a.shape) < keep) / keep
+                a = a * mask
+            cache.append((h, z, mask))
+            h = a
+        return h, cache
+
+    def metrics(out, y):
+        if loss_kind == "mse":
+            err = out[:, 0] - y[:, 0]
+            return float((err * err).sum()), float(np.abs(err).sum())
+        p = np.clip(out, 1e-7, 1 - 1e-7)
+        ce = float(-(y * np.log(p)).sum())
+        acc = float((out.argmax(axis=1) == y.argmax(axis=1)).sum())
+        return ce, acc
+
+    def backward(params, cache, out, y):
+        n = len(y)
+        if loss_kind == "mse":
+            delta = 2.0 * (out - y) / n
+        else:
+            delta = (out - y) / n
+        grads = [None] * len(params)
+        for li in reversed(range(len(widths))):
+            h, z, mask = cache[li]
+            if li < len(widths) - 1 or loss_kind == "mse":
+                if mask is not None:
+                    delta = delta * mask
+                if not (li == len(widths) - 1 and kinds[li] == "softmax"):
+                    delta = delta * act_grad(z, kinds[li])
+            grads[2 * li] = h.T @ delta
+            grads[2 * li + 1] = delta.sum(axis=0)
+            if li > 0:
+                delta = delta @ params[2 * li].T
+        return grads
+
+    return forward, backward, metrics
 
-def activate(z: np.ndarray, kind: str) -> np.ndarray:
-    if kind == "relu":
-        return np.maximum(z, 0.0)
-    if kind == "gelu":
-        return 0.5 * z * (1.0 + erf(z * _SQRT_HALF))
-    if kind == "softmax":
-        e = np.exp(z - z.max(axis=1, keepdims=True))
-        return e / e.sum(axis=1, keepdims=True)
-    if kind == "linear":
-        return z
-    raise ValueError(f"unknown activation {kind}")
 
 
 @dataclass
@@ -56,11 +112,15 @@ class DenseNetwork:
     biases: list[np.ndarray]
     activations: list[str] = field(default_factory=list)
 
+    def params(self) -> list[np.ndarray]:
+        out = []
+        for w, b in zip(self.weights, self.biases):
+            out += [np.asarray(w), np.asarray(b)]
+        return out
+
     def forward(self, x: np.ndarray) -> np.ndarray:
-        h = x
-        for w, b, kind in zip(self.weights, self.biases, self.activations):
-            h = activate(h @ w + b, kind)
-        return h
+        forward, _, _ = network_math([w.shape[1] for w in self.weights], list(self.activations), [0.0] * len(self.weights), "mse")
+        return forward(self.params(), x)[0]
 
     def rows(self) -> list[tuple[int, int, int, float]]:
         """The network as ``(layer, unit, in_unit, weight)`` rows, layers from 1."""
@@ -104,27 +164,13 @@ class DenseNetwork:
         The closure holds only NumPy arrays and plain functions, so executors
         need nothing but NumPy and pandas to run it.
         """
-        weights = [np.asarray(w) for w in self.weights]
-        biases = [np.asarray(b) for b in self.biases]
-        kinds = list(self.activations)
+        params = self.params()
+        math_forward, _, _ = network_math(
+            [w.shape[1] for w in self.weights], list(self.activations), [0.0] * len(self.weights), "mse"
+        )
 
         def forward(x):
-            h = x
-            for w, b, kind in zip(weights, biases, kinds):
-                z = h @ w + b
-                if kind == "relu":
-                    h = np.maximum(z, 0.0)
-                elif kind == "softmax":
-                    e = np.exp(z - z.max(axis=1, keepdims=True))
-                    h = e / e.sum(axis=1, keepdims=True)
-                elif kind == "gelu":
-                    a = np.abs(z) * 0.7071067811865476
-                    t = 1.0 / (1.0 + 0.3275911 * a)
-                    poly = t * (0.254829592 + t * (-0.284496736 + t * (1.421413741 + t * (-1.453152027 + t * 1.061405429))))
-                    h = 0.5 * z * (1.0 + np.sign(z) * (1.0 - poly * np.exp(-a * a)))
-                else:
-                    h = z
-            return h
+            return math_forward(params, x)[0]
 
         @F.pandas_udf("array<double>")
         def outputs(x: pd.DataFrame) -> pd.Series:
