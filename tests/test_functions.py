@@ -220,3 +220,17 @@ def test_point_bodies_with_trailing_text_are_unreadable(spark):
     assert sorted(r["point_id"] for r in unreadable_points(df).collect()) == [2, 3]
     kept = kept_points(df).first()
     assert kept["fault_type"] == 2 and kept["voltage_R"] == 10.0 and kept["frequency"] == 50.0 and kept["voltage_Y"] is None
+
+
+def test_guard_on_the_log_and_without_bandwidth(spark, small_tables):
+    from wattsight.plans.qos_jobs import optional_column_guard
+    from wattsight.sources.tables import read_table
+
+    out = optional_column_guard(spark, small_tables)
+    assert out.columns == ["row_id", "required_mbps", "app_index"]
+    assert out.count() == read_table(spark, small_tables, "qos_log").count()
+    with warnings.catch_warnings(record=True) as caught:
+        warnings.simplefilter("always")
+        bare = guarded_steps(read_table(spark, small_tables, "qos_log").drop("Required_Bandwidth"))
+    assert bare.columns == ["row_id", "app_index"]
+    assert any("Required_Bandwidth is absent" in str(w.message) for w in caught)
