@@ -234,3 +234,17 @@ def test_guard_on_the_log_and_without_bandwidth(spark, small_tables):
         bare = guarded_steps(read_table(spark, small_tables, "qos_log").drop("Required_Bandwidth"))
     assert bare.columns == ["row_id", "app_index"]
     assert any("Required_Bandwidth is absent" in str(w.message) for w in caught)
+
+
+def test_feature_state_round_trip(spark, small_tables, scratch):
+    from wattsight.plans.qos_features import QosFeatureModel, clean_qos, fit_qos_features
+    from wattsight.sources.tables import read_table
+
+    cleaned = clean_qos(read_table(spark, small_tables, "qos_log"))
+    model = fit_qos_features(cleaned)
+    model.save(spark, f"{scratch}/state")
+    again = QosFeatureModel.load(spark, f"{scratch}/state")
+    assert again.feature_names() == model.feature_names()
+    a = sorted(model.transform(cleaned).select("row_id", "features").collect())
+    b = sorted(again.transform(cleaned).select("row_id", "features").collect())
+    assert a == b

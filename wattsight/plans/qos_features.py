@@ -79,6 +79,16 @@ class QosFeatureModel:
         if self.category is not None:
             self.category.save(spark, f"{path}/categories")
 
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "QosFeatureModel":
+        """Load a saved preparation state, to encode later log lines exactly as the fitted ones."""
+        from wattsight.session import is_directory
+
+        zscore = ZScoreModel.load(spark, f"{path}/zscore")
+        categories = f"{path}/categories"
+        category = OneHotModel.load(spark, categories, CATEGORY) if is_directory(spark, categories) else None
+        return QosFeatureModel(zscore, category)
+
 
 def fit_qos_features(cleaned: DataFrame) -> QosFeatureModel:
     """Fit the z-score statistics and, when the column exists, the category vocabulary."""
