@@ -248,3 +248,18 @@ def test_feature_state_round_trip(spark, small_tables, scratch):
     a = sorted(model.transform(cleaned).select("row_id", "features").collect())
     b = sorted(again.transform(cleaned).select("row_id", "features").collect())
     assert a == b
+
+
+def test_scaler_states_round_trip(spark, scratch):
+    from wattsight.operators.scaling import MinMaxModel, ZScoreModel
+
+    df = spark.createDataFrame([(1.0, 10.0), (3.0, 10.0), (None, float("nan"))], "a double, b double")
+    mm = fit_minmax(df, ["a", "b"])
+    zs = fit_zscore(df, ["a", "b"])
+    mm.save(spark, f"{scratch}/mm")
+    zs.save(spark, f"{scratch}/zs")
+    mm2, zs2 = MinMaxModel.load(spark, f"{scratch}/mm"), ZScoreModel.load(spark, f"{scratch}/zs")
+    assert (mm2.columns, mm2.mins, mm2.maxs) == (mm.columns, mm.mins, mm.maxs)
+    got = df.select(zs2.scaled("a"), zs2.scaled("b"), mm2.vector()).collect()
+    want = df.select(zs.scaled("a"), zs.scaled("b"), mm.vector()).collect()
+    assert got == want
