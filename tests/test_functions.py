@@ -263,3 +263,13 @@ def test_scaler_states_round_trip(spark, scratch):
     got = df.select(zs2.scaled("a"), zs2.scaled("b"), mm2.vector()).collect()
     want = df.select(zs.scaled("a"), zs.scaled("b"), mm.vector()).collect()
     assert got == want
+
+
+def test_validation_tail_sizes(spark):
+    from wattsight.operators.splits import validation_roles
+
+    roles = validation_roles(spark.range(1, 12).withColumnRenamed("id", "row_id"))
+    counts = {r["role"]: r["count"] for r in roles.groupBy("role").count().collect()}
+    assert counts == {"test": 3, "train": 6, "validation": 2}
+    ordered = [r["role"] for r in roles.orderBy("split_rank").collect()]
+    assert ordered == ["test"] * 3 + ["train"] * 6 + ["validation"] * 2
