@@ -3,8 +3,8 @@
 The stream keeps one entry per distinct content and never expires it: the
 digest of the text without white space, the identifier and length of the best
 row so far, and the number of rows. The entry's identifier and digest locate
-the full text; every row that hits an existing entry is compared with it byte
-by byte.
+the full text. Rows that hit the same entry are compared by all their bytes;
+each task first reduces them to two per entry, so large groups stay cheap.
 """
 
 from __future__ import annotations
@@ -53,15 +53,11 @@ def _content_groups(spark: SparkSession, folder: str, schema: StructType) -> Dat
     return spark.read.parquet(f"{changes}/n=*").groupBy("text_sha256").agg(latest).select("text_sha256", "latest.*")
 
 
-def _differing_hits(documents: DataFrame, members: DataFrame) -> int:
-    """How many rows share a digest with their group's kept row but not its bytes."""
-    hits = members.where("group_size > 1").select(F.col("doc_id").alias("hit_id"), "keep_id", "text_sha256")
-    texts = documents.select("doc_id", without_blanks().alias("content")).join(
-        hits, F.col("doc_id") == F.col("hit_id")
-    ).where(F.sha2("content", 256) == F.col("text_sha256"))
-    kept = texts.where("doc_id = keep_id").select(F.col("keep_id").alias("kept_id"), F.col("content").alias("kept_content")).dropDuplicates(["kept_id"])
-    rest = texts.where("doc_id <> keep_id")
-    return rest.join(kept, F.col("keep_id") == F.col("kept_id")).where("content <> kept_content").count()
+def _differing_groups(documents: DataFrame) -> int:
+    """How many digests stand for more than one content, by their first and last content in byte order."""
+    contents = documents.select(without_blanks().alias("content"))
+    extremes = contents.groupBy(F.sha2("content", 256).alias("text_sha256")).agg(F.min("content").alias("first"), F.max("content").alias("last"))
+    return extremes.where("first <> last").count()
 
 
 def copy_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
@@ -82,8 +78,8 @@ def copy_groups(spark: SparkSession, documents: DataFrame) -> DataFrame:
     digests = spark.read.parquet(folder)
     groups = _content_groups(spark, folder, digests.schema)
     members = digests.join(groups, "text_sha256")
-    if differing := _differing_hits(documents, members):
-        raise ValueError(f"{differing} documents share a SHA-256 digest with a different text")
+    if differing := _differing_groups(documents):
+        raise ValueError(f"{differing} SHA-256 digests stand for different texts")
     return members.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
