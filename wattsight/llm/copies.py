@@ -16,8 +16,11 @@ from pyspark.sql.types import StructType
 from wattsight.llm.corpus import corpus_table, whole_text
 from wattsight.session import new_work_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Keyed state on the executors' disks. Many small stores must not each reserve megabytes ahead.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def without_blanks(column: str = "text"):
@@ -38,8 +41,9 @@ def _content_groups(spark: SparkSession, folder: str, schema: StructType) -> Dat
     def keep_changes(batch: DataFrame, number: int) -> None:
         batch.withColumn("batch", F.lit(number)).write.mode("overwrite").parquet(f"{changes}/n={number}")
 
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_ON_DISK}
+    for key, value in STATE_ON_DISK.items():
+        spark.conf.set(key, value)
     try:
         query = (
             groups.writeStream.outputMode("update").foreachBatch(keep_changes)
@@ -48,7 +52,8 @@ def _content_groups(spark: SparkSession, folder: str, schema: StructType) -> Dat
         )
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     latest = F.max_by(F.struct("keep_id", "group_size"), "batch").alias("latest")
     return spark.read.parquet(f"{changes}/n=*").groupBy("text_sha256").agg(latest).select("text_sha256", "latest.*")
 
