@@ -37,9 +37,9 @@ ANCHOR = 12
 REACH = LENGTH - ANCHOR
 WIDTH = 2 * REACH + ANCHOR
 #: Text bytes that one map step handles at a time, and that one bucket and one group of documents stand for.
-CHUNK_BYTES, BUCKET_BYTES, GROUP_BYTES = 4 << 20, 12 << 20, 24 << 20
+CHUNK_BYTES, BUCKET_BYTES, GROUP_BYTES = 2 << 20, 12 << 20, 24 << 20
 
-WINDOW = np.dtype([("text", "u1", WIDTH), ("doc", "<i8"), ("start", "<i8"), ("first", "u1"), ("last", "u1")])
+WINDOW = np.dtype([("doc", "<i8"), ("start", "<i8"), ("first", "u1"), ("last", "u1"), ("text", "u1", WIDTH)])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 
@@ -94,11 +94,10 @@ def windows(texts: list[bytes], docs: np.ndarray, starts: np.ndarray) -> tuple[n
     left = anchor - REACH
     out = np.empty(len(new), WINDOW)
     text = np.lib.stride_tricks.sliding_window_view(buffer, WIDTH)[left]
-    column = np.arange(WIDTH)
-    out["text"] = text * ((column >= (first - left)[:, None]) & (column < (last - left + LENGTH)[:, None]))
     piece = np.searchsorted(ends, first, "right")
     out["doc"], out["start"] = docs[piece], left - begins[piece] + starts[piece]
     out["first"], out["last"] = first - left, last - left
+    out["text"] = text * _covered(out)
     return out, (lowest[first] >> np.uint64(32)).astype(np.uint32)
 
 
@@ -181,20 +180,31 @@ def _united(spans: np.ndarray) -> np.ndarray:
 
 
 def _packed(records: np.ndarray) -> bytes:
-    """Records as a compressed file, field by field."""
-    return zstandard.ZstdCompressor(level=3).compress(b"".join(np.ascontiguousarray(records[f]).tobytes() for f in records.dtype.names))
+    """Records as a compressed file, field by field; of a window's text, only the covered bytes."""
+    fields = [records[f][_covered(records)] if f == "text" else np.ascontiguousarray(records[f]) for f in records.dtype.names]
+    return zstandard.ZstdCompressor(level=6).compress(np.int64(len(records)).tobytes() + b"".join(f.tobytes() for f in fields))
 
 
 def _unpacked(data: bytes, kind: np.dtype) -> np.ndarray:
     raw = zstandard.ZstdDecompressor().decompress(data)
-    out, at = np.empty(len(raw) // kind.itemsize, kind), 0
+    out, at = np.zeros(int(np.frombuffer(raw, np.int64, 1)[0]), kind), 8
     for name in kind.names:
-        size = kind[name].itemsize * len(out)
-        out[name] = np.frombuffer(raw, kind[name].base, size // kind[name].base.itemsize, at).reshape(out[name].shape)
-        at += size
+        if name == "text":
+            text = np.zeros((len(out), WIDTH), np.uint8)
+            text[_covered(out)] = np.frombuffer(raw, np.uint8, -1, at)
+            out[name] = text
+        else:
+            out[name] = np.frombuffer(raw, kind[name], len(out), at)
+            at += kind[name].itemsize * len(out)
     return out
 
 
+def _covered(found: np.ndarray) -> np.ndarray:
+    """Which bytes of each window belong to its passages."""
+    column = np.arange(WIDTH)
+    return (column >= found["first"][:, None]) & (column < found["last"].astype(np.int16)[:, None] + LENGTH)
+
+
 def _dealt(records: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, bytes]]:
     """Each key with its records as one file."""
     order = np.argsort(keys, kind="stable")
