@@ -32,12 +32,12 @@ from wattsight.llm.corpus import corpus_table, whole_text
 #: Bytes that must agree.
 LENGTH = 50
 #: Bytes that an anchor's hash covers.
-ANCHOR = 12
+ANCHOR = 10
 #: A window reaches so far before its anchor's position and behind it.
 REACH = LENGTH - ANCHOR
 WIDTH = 2 * REACH + ANCHOR
 #: Text bytes that one map step handles at a time, and that one bucket and one group of documents stand for.
-CHUNK_BYTES, BUCKET_BYTES, GROUP_BYTES = 2 << 20, 12 << 20, 24 << 20
+CHUNK_BYTES, BUCKET_BYTES, GROUP_BYTES = 2 << 20, 16 << 20, 16 << 20
 
 WINDOW = np.dtype([("doc", "<i8"), ("start", "<i8"), ("first", "u1"), ("last", "u1"), ("text", "u1", WIDTH)])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i8"), ("end", "<i8")])
@@ -50,11 +50,11 @@ def _anchor_keys(buffer: np.ndarray) -> np.ndarray:
     two = h[:-1] * np.uint32(0x85EBCA6B) + h[1:]
     four = two[:-2] * np.uint32(0xC2B2AE35) + (two[2:] ^ (two[2:] >> np.uint32(13)))
     eight = four[:-4] * np.uint32(0x27D4EB2F) + (four[4:] ^ (four[4:] >> np.uint32(16)))
-    twelve = eight[:-4] * np.uint32(0x165667B1) + four[8:]
-    twelve ^= twelve >> np.uint32(16)
-    twelve *= np.uint32(0x7FEB352D)
-    twelve ^= twelve >> np.uint32(15)
-    return twelve.astype(np.uint64) << np.uint64(32) | np.arange(len(twelve), dtype=np.uint64)
+    ten = eight[:-2] * np.uint32(0x165667B1) + two[8:]
+    ten ^= ten >> np.uint32(16)
+    ten *= np.uint32(0x7FEB352D)
+    ten ^= ten >> np.uint32(15)
+    return ten.astype(np.uint64) << np.uint64(32) | np.arange(len(ten), dtype=np.uint64)
 
 
 def _lowest(keys: np.ndarray, width: int) -> np.ndarray:
@@ -182,7 +182,7 @@ def _united(spans: np.ndarray) -> np.ndarray:
 def _packed(records: np.ndarray) -> bytes:
     """Records as a compressed file, field by field; of a window's text, only the covered bytes."""
     fields = [records[f][_covered(records)] if f == "text" else np.ascontiguousarray(records[f]) for f in records.dtype.names]
-    return zstandard.ZstdCompressor(level=6).compress(np.int64(len(records)).tobytes() + b"".join(f.tobytes() for f in fields))
+    return zstandard.ZstdCompressor(level=9).compress(np.int64(len(records)).tobytes() + b"".join(f.tobytes() for f in fields))
 
 
 def _unpacked(data: bytes, kind: np.dtype) -> np.ndarray:
@@ -199,6 +199,16 @@ def _unpacked(data: bytes, kind: np.dtype) -> np.ndarray:
     return out
 
 
+def _joined(files: list[bytes]) -> np.ndarray:
+    """The windows of all files, unpacked one after the other into one array."""
+    counts = [int(np.frombuffer(zstandard.ZstdDecompressor().stream_reader(f).read(8), np.int64)[0]) for f in files]
+    out, at = np.empty(sum(counts), WINDOW), 0
+    for file, n in zip(files, counts):
+        out[at : at + n] = _unpacked(file, WINDOW)
+        at += n
+    return out
+
+
 def _covered(found: np.ndarray) -> np.ndarray:
     """Which bytes of each window belong to its passages."""
     column = np.arange(WIDTH)
@@ -215,10 +225,10 @@ def _dealt(records: np.ndarray, keys: np.ndarray) -> Iterator[tuple[int, bytes]]
 
 
 def _pieces(ids, texts) -> Iterator[tuple[list[bytes], np.ndarray, np.ndarray]]:
-    """Texts in lots of about ``CHUNK_BYTES``; longer ones are cut with an overlap that holds every passage once."""
+    """Arrow strings in lots of about ``CHUNK_BYTES``; longer ones are cut with an overlap that holds every passage once."""
     lot, docs, starts, size = [], [], [], 0
     for doc, text in zip(ids, texts):
-        text = (text or "").encode()
+        text = text.as_buffer().to_pybytes()
         for start in range(0, max(1, len(text) - LENGTH + 1), CHUNK_BYTES):
             piece = text[start : start + CHUNK_BYTES + LENGTH - 1]
             lot.append(piece)
@@ -245,7 +255,7 @@ def with_spans(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Windows by bucket. What a lot of documents settles by itself travels as spans, so a frequent passage leaves each lot once."""
         for batch in batches:
-            for lot, docs, starts in _pieces(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+            for lot, docs, starts in _pieces(batch["doc_id"].to_pylist(), batch["text"]):
                 found, hashes = windows(lot, docs, starts)
                 flags = repeats(found)
                 settled = flags.sum(axis=1) == found["last"].astype(int) - found["first"] + 1
@@ -261,7 +271,7 @@ def with_spans(documents: DataFrame) -> DataFrame:
         spans = [_unpacked(d, SPAN) for d, k in zip(data, known) if k]
         files = [d for d, k in zip(data, known) if not k]
         if files:
-            found = np.concatenate([_unpacked(d, WINDOW) for d in files])
+            found = _joined(files)
             spans.append(_spans(found, repeats(found)))
         spans = _united(np.concatenate(spans))
         rows = list(_dealt(spans, _group_of(spans["doc"], groups)))
