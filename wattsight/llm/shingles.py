@@ -206,7 +206,8 @@ def similar_groups(spark: SparkSession, documents: DataFrame, size: int = 5, per
     classes = known.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     distinct = known.join(classes, "digest").where("doc_id = class_id").select("doc_id", F.explode("bands").alias("band"))
     shared = distinct.groupBy("band").agg(F.min("doc_id").alias("least_id"), F.max("doc_id").alias("largest_id")).where("least_id < largest_id")
-    loose = written(spark, components(spark, distinct.join(shared, "band").select(F.col("doc_id").alias("a"), F.col("least_id").alias("b"))), "loose-groups")
+    # Shared bands and loose groups grow with the corpus, so neither is ever broadcast.
+    loose = written(spark, components(spark, distinct.join(shared.hint("merge"), "band").select(F.col("doc_id").alias("a"), F.col("least_id").alias("b"))), "loose-groups")
     parts = loose.groupBy("component").agg(F.when(F.count(F.lit(1)) > BLOCK, F.ceil(2 * F.count(F.lit(1)) / BLOCK)).otherwise(1).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
     other = F.explode(F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("part"))))
@@ -228,7 +229,7 @@ def similar_groups(spark: SparkSession, documents: DataFrame, size: int = 5, per
         root = SignatureTree([sets[i] for i in order]).connected(percent)
         return pa.table({"a": ids[order], "b": ids[order][root]})
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(blocks, F.col("doc_id") == F.col("id"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(blocks.hint("merge"), F.col("doc_id") == F.col("id"))
     pair = "array<struct<low:int,high:int>>"
     links = (
         texts.select("doc_id", "component", "blocks", "text")

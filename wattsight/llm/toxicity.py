@@ -37,6 +37,8 @@ WINDOW = 40
 REPORTING = re.compile(r"\b(?:called|said|says|wrote|quote[ds]?|word|term|insult|slur|reported|phrase)\b[^.!?\n]*$")
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 WHOLE = "$"
+#: Texts that the automaton runs over at a time.
+LOT = 500
 
 
 def held_out(doc_id: Column) -> Column:
@@ -101,6 +103,11 @@ class Lexicon:
 
     def matches(self, texts: list[str]) -> Iterator[tuple[int, int, bool]]:
         """For each matching word: text number, match (twice the term's number, plus 1 if misspelled), whether it is quoted."""
+        for start in range(0, len(texts), LOT):
+            for text, match, quoted in self._lot_matches(texts[start : start + LOT]):
+                yield start + text, match, quoted
+
+    def _lot_matches(self, texts: list[str]) -> Iterator[tuple[int, int, bool]]:
         joined = "\n".join(texts)
         points = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
         inside = np.concatenate([[False], _ALPHANUMERIC[points], [False]])

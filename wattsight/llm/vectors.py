@@ -90,28 +90,35 @@ def neighbour_graph(x: np.ndarray) -> list[np.ndarray]:
     return [np.unique(np.concatenate(parts)) if parts else np.empty(0, int) for parts in lists]
 
 
-def range_search(x: np.ndarray, graph: list[np.ndarray], query: np.ndarray, start: int, least: float) -> list[int]:
-    """Rows with a cosine of at least ``least``: a greedy walk to the query, then outwards while it finds any."""
-    first = float(x[start] @ query)
-    seen, todo, best = {start}, [(-first, start)], [first]
-    found = [start] if first >= least else []
-    while todo:
+def range_search(x: np.ndarray, graph: list[np.ndarray], query: np.ndarray, start: int, least: float) -> np.ndarray:
+    """Rows with a cosine of at least ``least``: a greedy walk until one is met, then outwards, a ring of them at a time."""
+    seen = np.zeros(len(x), bool)
+    seen[start] = True
+    cosine = float(x[start] @ query)
+    todo, best, ring = [(-cosine, start)], [cosine], np.array([start] if cosine >= least else [], int)
+    while todo and not len(ring):
         near, node = heapq.heappop(todo)
-        if -near < least and len(best) >= BEAM and -near < best[0]:
+        if len(best) >= BEAM and -near < best[0]:
             break
-        fresh = [j for j in graph[node].tolist() if j not in seen]
-        seen.update(fresh)
-        if not fresh:
-            continue
-        for j, cosine in zip(fresh, (x[fresh] @ query).tolist()):
-            if cosine >= least:
-                found.append(j)
-            if cosine >= least or len(best) < BEAM or cosine > best[0]:
+        fresh = graph[node][~seen[graph[node]]]
+        seen[fresh] = True
+        cosines = x[fresh] @ query
+        ring = fresh[cosines >= least]
+        for cosine, j in zip(cosines.tolist(), fresh.tolist()):
+            if len(best) < BEAM or cosine > best[0]:
                 heapq.heappush(todo, (-cosine, j))
                 heapq.heappush(best, cosine)
                 if len(best) > BEAM:
                     heapq.heappop(best)
-    return found
+    found = [ring]
+    while len(ring):
+        around = np.zeros(len(x), bool)
+        around[np.concatenate([graph[i] for i in ring])] = True
+        fresh = np.flatnonzero(around & ~seen)
+        seen[fresh] = True
+        ring = fresh[x[fresh] @ query >= least]
+        found.append(ring)
+    return np.concatenate(found)
 
 
 def shard_links(x: np.ndarray, home: np.ndarray, least: float) -> list[np.ndarray]:
@@ -119,7 +126,7 @@ def shard_links(x: np.ndarray, home: np.ndarray, least: float) -> list[np.ndarra
     graph = neighbour_graph(x)
     medoid = int(np.argmax(x @ x.mean(axis=0)))
     rows = np.flatnonzero(home)
-    found = [np.array(range_search(x, graph, x[i], medoid, least), int) for i in rows]
+    found = [range_search(x, graph, x[i], medoid, least) for i in rows]
     audited = np.unique(np.linspace(0, len(rows) - 1, AUDITED).astype(int)) if len(rows) else []
     exact = lambda part: [np.flatnonzero(near >= least) for near in x[rows[part]] @ x.T]
     if any(len(a) > len(found[i]) for i, a in zip(audited, exact(audited) if len(rows) else [])) or any(i not in f for i, f in zip(rows, found)):
