@@ -273,3 +273,10 @@ def test_validation_tail_sizes(spark):
     assert counts == {"test": 3, "train": 6, "validation": 2}
     ordered = [r["role"] for r in roles.orderBy("split_rank").collect()]
     assert ordered == ["test"] * 3 + ["train"] * 6 + ["validation"] * 2
+
+
+def test_one_hot_takes_thousands_of_categories(spark):
+    df = spark.range(5000).selectExpr("CAST(id AS string) AS c")
+    model = fit_one_hot(df, "c")
+    ones = df.select(model.vector().alias("v")).selectExpr("size(v) AS n", "aggregate(v, 0D, (a, b) -> a + b) AS ones").distinct().collect()
+    assert [tuple(r) for r in ones] == [(5000, 1.0)]

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from wattsight.plans.grid_jobs import classified_readings
 from wattsight.plans.store_jobs import backfill, upsert_store
-from wattsight.streaming.classify import read_store
+from wattsight.streaming.classify import classify_table_stream, read_store
 
 
 def test_backfill_replaces_and_is_idempotent(spark, small_tables, scratch):
@@ -19,3 +19,22 @@ def test_backfill_replaces_and_is_idempotent(spark, small_tables, scratch):
     assert sorted(second.collect()) == rows_first
     assert second.count() == classified.count() == second.select("reading_id").distinct().count()
     assert second.where(F.col("voltage_R") == -1.0).count() == 0
+
+
+def test_backfill_moves_rows_whose_class_or_date_changed(spark, small_tables, scratch):
+    store = f"{scratch}/store"
+    classified = classified_readings(spark, small_tables)
+    moved = classified.limit(20).withColumn("fault_type", F.lit(9)).withColumn("date", F.date_sub("date", 400))
+    upsert_store(spark, moved, store)
+    upsert_store(spark, classified, store)
+    after = read_store(spark, store)
+    assert after.count() == classified.count() == after.select("reading_id").distinct().count()
+    assert after.where("fault_type = 9").count() == 0
+
+
+def test_stream_and_backfill_share_a_store(spark, small_tables, scratch):
+    paths = classify_table_stream(spark, small_tables, scratch)
+    streamed = read_store(spark, paths.store).count()
+    assert backfill(spark, small_tables, paths.store).count() == streamed
+    again = classify_table_stream(spark, small_tables, scratch)
+    assert read_store(spark, again.store).count() == streamed

@@ -13,9 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest vocabulary accepted; a wider category is not a one-hot feature.
-MAX_CATEGORIES = 1000
-
 
 @dataclass(frozen=True)
 class OneHotModel:
@@ -57,7 +54,9 @@ class OneHotModel:
         return [F.when(idx == F.lit(i), F.lit(1.0)).otherwise(F.lit(0.0)) for i in range(self.size)]
 
     def vector(self, value: Column | str | None = None) -> Column:
-        return F.array(*self.indicators(value))
+        """All indicators as one array, built without a column for each category."""
+        position = self.index(value)
+        return F.concat(F.array_repeat(F.lit(0.0), position), F.array(F.lit(1.0)), F.array_repeat(F.lit(0.0), F.lit(self.size - 1) - position))
 
     def save(self, spark: SparkSession, path: str) -> None:
         rows = [(i, v) for i, v in enumerate(self.values)] + ([(len(self.values), None)] if self.has_null else [])
@@ -70,11 +69,7 @@ class OneHotModel:
         return OneHotModel(column, values, any(r["value"] is None for r in rows))
 
 
-def fit_one_hot(df: DataFrame, column: str, max_categories: int = MAX_CATEGORIES) -> OneHotModel:
-    """Collect the distinct values of ``column`` (a bounded vocabulary) and sort them by code point."""
-    distinct = df.select(column).distinct().limit(max_categories + 2).collect()
-    if len(distinct) > max_categories + 1:
-        raise ValueError(f"{column} has more than {max_categories} categories")
-    values = [r[0] for r in distinct]
-    present = sorted(v for v in values if v is not None)
-    return OneHotModel(column, tuple(present), any(v is None for v in values))
+def fit_one_hot(df: DataFrame, column: str) -> OneHotModel:
+    """All distinct values of ``column``, sorted by code point."""
+    values = [r[0] for r in df.select(column).distinct().collect()]
+    return OneHotModel(column, tuple(sorted(v for v in values if v is not None)), any(v is None for v in values))

@@ -294,17 +294,18 @@ def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.unix_micros("time").alias("t_us"),
         F.unix_micros("received_at").alias("r_us"),
     ).withColumn("bucket", F.floor(F.col("t_us") / F.lit(3_600_000_000)))
+    # Windows run from the latest row back, so that each frame grows by a row instead of being read anew.
     # Both the row-level window and the per-bucket table read the de-duplicated rows;
     # a checkpoint of these four narrow columns spares a second scan and shuffle.
     checkpoint_root(r.sparkSession)
     r = r.checkpoint(eager=True)
-    inside = Window.partitionBy("meter_id", "bucket").orderBy("t_us").rangeBetween(1, Window.unboundedFollowing)
+    inside = Window.partitionBy("meter_id", "bucket").orderBy(F.desc("t_us")).rangeBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("meter_id", "bucket")
     local = r.withColumns(
         {"later_min_in_bucket": F.min("r_us").over(inside), "bucket_min": F.min("r_us").over(whole)}
     )
     buckets = local.groupBy("meter_id", "bucket").agg(F.min("bucket_min").alias("bucket_min"))
-    after = Window.partitionBy("meter_id").orderBy("bucket").rowsBetween(1, Window.unboundedFollowing)
+    after = Window.partitionBy("meter_id").orderBy(F.desc("bucket")).rowsBetween(Window.unboundedPreceding, -1)
     later_buckets = buckets.withColumn("later_min_buckets", F.min("bucket_min").over(after)).drop("bucket_min")
     joined = local.join(later_buckets, ["meter_id", "bucket"], "inner")
     earliest_later = F.least("later_min_in_bucket", "later_min_buckets")

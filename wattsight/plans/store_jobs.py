@@ -1,12 +1,12 @@
 """Batch backfill of the time-series store: classify readings and merge them in by reading.
 
 The store is a Parquet table partitioned by ``date`` and ``fault_type``. A
-merge touches only the dates present in the new rows: the stored rows of
-those dates lose every ``reading_id`` that arrives again, the new rows are
-added, and the result replaces those date partitions (dynamic partition
-overwrite). The merged rows are checkpointed first, so the overwrite never
-reads the files it replaces. Rerunning a merge with the same rows leaves the
-store unchanged.
+merge finds the stored rows of the readings that arrive, wherever they lie, and
+rewrites the partitions that lose or gain a row (dynamic partition overwrite).
+A partition that loses its last row keeps one row without a ``reading_id``,
+which readers of the store leave out. The merged rows are checkpointed first,
+so the overwrite never reads the files it replaces. Rerunning a merge with the
+same rows leaves the store unchanged. Streams add to the same table.
 """
 
 from __future__ import annotations
@@ -27,18 +27,24 @@ def _has_rows(spark: SparkSession, path: str) -> bool:
 def upsert_store(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
     """Merge classified rows into the store keyed by ``reading_id``; a stored row is replaced, not duplicated."""
     new = rows.dropDuplicates(["reading_id"]).select(*CLASSIFIED_COLUMNS)
+    partition = ["date", "fault_type"]
     if _has_rows(spark, store_dir):
         checkpoint_root(spark)
-        dates = [r[0] for r in new.select("date").distinct().collect()]
-        old = read_store(spark, store_dir).where(F.col("date").isin(dates))
-        merged = old.join(new.select("reading_id"), "reading_id", "left_anti").unionByName(new).checkpoint()
+        new = new.checkpoint()
+        stored = spark.read.schema(STORE_SCHEMA).parquet(store_dir).select(*CLASSIFIED_COLUMNS)
+        left = stored.join(new.select("reading_id"), "reading_id", "left_semi").select(*partition)
+        touched = left.unionByName(new.select(*partition)).distinct()
+        kept = read_store(spark, store_dir).join(touched, partition, "left_semi").join(new.select("reading_id"), "reading_id", "left_anti")
+        merged = kept.select(*CLASSIFIED_COLUMNS).unionByName(new)
+        emptied = touched.join(merged.select(*partition).distinct(), partition, "left_anti")
+        merged = merged.unionByName(emptied, allowMissingColumns=True).select(*CLASSIFIED_COLUMNS).checkpoint()
     else:
         merged = new
     (
-        merged.repartition("date", "fault_type")
+        merged.hint("rebalance", *partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("date", "fault_type")
+        .partitionBy(*partition)
         .parquet(store_dir)
     )
 

@@ -1,15 +1,12 @@
 """Live fault classification into a partitioned time-series store, with alerts and running counts.
 
 Readings are classified as they arrive and appended to a Parquet store
-partitioned by ``date`` and ``fault_type``. Every sink is a separate query
-with its own checkpoint, so a restart resumes where it stopped and adds no
-duplicate rows (the file sink commits each micro-batch exactly once):
-
-* the store query de-duplicates repeated deliveries with streaming state
-  bounded by a watermark on the arrival time, classifies readings with
-  complete inputs, and appends them;
-* the quarantine query appends readings with a missing input;
-* alerts and running counts read the store back as a stream.
+partitioned by ``date`` and ``fault_type``, the table that the batch backfill
+also merges into. Each micro-batch drops repeated deliveries within itself and
+readings that the store already holds, however late they come, so that a
+restart or a replayed batch adds nothing. Readings with a missing input go to
+the quarantine table in the same way. Alerts and running counts read the store
+back as a stream.
 """
 
 from __future__ import annotations
@@ -23,14 +20,9 @@ from pyspark.sql import types as T
 from wattsight.functions.faults import MEASURES, fault_message
 from wattsight.operators.network import FaultClassifier
 from wattsight.plans.grid_jobs import CLASSIFIED_COLUMNS, classify_readings, load_classifier
-from wattsight.session import new_work_dir
+from wattsight.session import is_directory, new_work_dir
 from wattsight.streaming.sources import file_stream, table_stream
 
-# How far behind the newest delivery a delivery may arrive and still be de-duplicated and kept.
-# The de-duplication state holds this much arrival time of reading ids; a reading delivered
-# later than this behind the newest one counts as lost by the stream.
-DEFAULT_DEDUP_DELAY = "7 days"
-
 STORE_SCHEMA = T.StructType(
     [
         T.StructField("reading_id", T.LongType()),
@@ -79,40 +71,37 @@ def _run(writer, available_now: bool = True, wait: bool = True):
     return q
 
 
-def start_store_stream(readings: DataFrame, classifier: FaultClassifier, paths: StreamPaths,
-                       dedup_delay: str = DEFAULT_DEDUP_DELAY, available_now: bool = True):
+def _append_new(rows: DataFrame, folder: str, dates: list | None, partitions: list[str]) -> None:
+    """Append the rows whose ``reading_id`` the table does not hold yet; ``dates`` limits where to look."""
+    spark = rows.sparkSession
+    if is_directory(spark, folder):
+        held = spark.read.schema(STORE_SCHEMA if dates is not None else rows.schema).parquet(folder)
+        held = held if dates is None else held.where(F.col("date").isin(dates))
+        rows = rows.join(held.select("reading_id"), "reading_id", "left_anti").select(*rows.columns)
+    rows.write.mode("append").partitionBy(*partitions).parquet(folder)
+
+
+def start_store_stream(readings: DataFrame, classifier: FaultClassifier, paths: StreamPaths, available_now: bool = True):
     """Classify a reading stream and append it to the store; readings with a missing input go to quarantine."""
-    unique = readings.withWatermark("received_at", dedup_delay).dropDuplicates(["reading_id", "received_at"])
-    classified, incomplete = classify_readings(unique, classifier)
-    store = (
-        classified.select(*CLASSIFIED_COLUMNS)
-        .writeStream.format("parquet")
-        .partitionBy("date", "fault_type")
-        .option("path", paths.store)
-        .option("checkpointLocation", paths.checkpoint("store"))
-        .outputMode("append")
-    )
-    quarantine = (
-        incomplete.writeStream.format("parquet")
-        .option("path", paths.quarantine)
-        .option("checkpointLocation", paths.checkpoint("quarantine"))
-        .outputMode("append")
-    )
-    queries = (_run(store, available_now, wait=False), _run(quarantine, available_now, wait=False))
-    if available_now:
-        for q in queries:
-            q.awaitTermination()
-    return queries
+
+    def store(batch: DataFrame, _number: int) -> None:
+        classified, incomplete = classify_readings(batch.dropDuplicates(["reading_id"]), classifier)
+        classified = classified.select(*CLASSIFIED_COLUMNS)
+        dates = [r[0] for r in classified.select("date").distinct().collect()]
+        _append_new(classified, paths.store, dates, ["date", "fault_type"])
+        _append_new(incomplete, paths.quarantine, None, [])
+
+    return _run(readings.writeStream.foreachBatch(store).option("checkpointLocation", paths.checkpoint("store")), available_now)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The classified readings in a store, with their declared types."""
-    return spark.read.schema(STORE_SCHEMA).parquet(store_dir).select(*CLASSIFIED_COLUMNS)
+    return spark.read.schema(STORE_SCHEMA).parquet(store_dir).where("reading_id IS NOT NULL").select(*CLASSIFIED_COLUMNS)
 
 
 def store_stream(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The store read back as a stream (only committed files are seen)."""
-    return spark.readStream.schema(STORE_SCHEMA).parquet(store_dir)
+    """The store read back as a stream of its new files."""
+    return spark.readStream.schema(STORE_SCHEMA).parquet(store_dir).where("reading_id IS NOT NULL")
 
 
 def start_alert_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True, console: bool = False):
