@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime
+import decimal
 import math
 
 import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("qos_log", "grid_readings", "fault_training", "grid_points", "bandwidth_forecasts", "fault_scaler", "fault_model")
+TABLES = ("qos_log", "grid_readings", "fault_training", "grid_points", "bandwidth_forecasts", "fault_scaler", "fault_model", "grid_store")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -27,7 +28,7 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v + 0.0
-    if isinstance(v, (np.floating,)):
+    if isinstance(v, (np.floating, decimal.Decimal)):
         return _norm(float(v))
     if isinstance(v, (np.integer,)):
         return int(v)

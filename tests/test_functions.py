@@ -222,6 +222,21 @@ def test_point_bodies_with_trailing_text_are_unreadable(spark):
     assert kept["fault_type"] == 2 and kept["voltage_R"] == 10.0 and kept["frequency"] == 50.0 and kept["voltage_Y"] is None
 
 
+def test_only_bodies_of_one_valid_json_object_are_read(spark):
+    from wattsight.sources.points import kept_points, unreadable_points
+
+    good = '{"measurement":"grid_data","tags":{"fault_type":"2"},"fields":{"voltage_R":10,"frequency":50}}'
+    # Deliberately corrupted bodies, made up for this test.
+    bad = [good.replace('"', "'"), good.replace("10", "NaN"), good.replace('"2"', "tru"), good + good, good + "," + good,
+           good + "] [" + good, good + ', "k":' + good, "[" + good + "]", "", None]
+    wrong_type = good.replace("10", '"NaN"')
+    bodies = bad + [wrong_type, " " + good + "\n", good.replace("10", "true")]
+    df = spark.createDataFrame(list(enumerate(bodies)), "point_id long, body string").selectExpr("point_id", "timestamp'2026-03-01' AS time", "body")
+    assert sorted(r["point_id"] for r in unreadable_points(df).collect()) == list(range(len(bad)))
+    kept = {r["point_id"]: (r["fault_type"], r["voltage_R"], r["frequency"]) for r in kept_points(df).collect()}
+    assert kept == {len(bad): (2, None, 50.0), len(bad) + 1: (2, 10.0, 50.0), len(bad) + 2: (2, None, 50.0)}
+
+
 def test_guard_on_the_log_and_without_bandwidth(spark, small_tables):
     from wattsight.plans.qos_jobs import optional_column_guard
     from wattsight.sources.tables import read_table

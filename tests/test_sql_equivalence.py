@@ -72,6 +72,9 @@ JOBS = {
     "stream_model_audit": (audit.stream_model_audit, point_jobs.STREAM_MODEL_AUDIT_SQL),
     "grid_store_upsert": (store_jobs.grid_store_upsert, grid_jobs.STREAM_FAULT_CLASSIFICATION_SQL),
     "forecast_coverage": (forecast_reports.forecast_coverage, forecast_reports.FORECAST_COVERAGE_SQL),
+    "bandwidth_shortfall": (qos_jobs.bandwidth_shortfall, qos_jobs.BANDWIDTH_SHORTFALL_SQL),
+    "detection_threshold_tuning": (point_jobs.detection_threshold_tuning, point_jobs.DETECTION_THRESHOLD_TUNING_SQL),
+    "store_reconciliation": (grid_jobs.store_reconciliation, grid_jobs.STORE_RECONCILIATION_SQL),
     "stored_model_confusion": (point_jobs.stored_model_confusion, point_jobs.STORED_MODEL_CONFUSION_SQL),
 }
 

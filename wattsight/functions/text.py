@@ -12,9 +12,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Time of day: three groups of one or two ASCII digits separated by ':'.
 TIME_OF_DAY_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
 
-# Unit suffixes of the bandwidth text and their factor to Mbps. Case-sensitive,
+# Unit suffixes of the bandwidth text and how many of the unit make one Mbps. Case-sensitive,
 # with exactly one space before the unit.
-BANDWIDTH_UNITS = (("Kbps", 1.0 / 1000.0), ("Mbps", 1.0))
+BANDWIDTH_UNITS = (("Kbps", 1000.0), ("Mbps", 1.0))
 
 
 def _col(c: Column | str) -> Column:
@@ -57,8 +57,8 @@ def bandwidth_mbps(c: Column | str) -> Column:
     """
     s = strip_outer_space(c)
     out = None
-    for unit, factor in BANDWIDTH_UNITS:
-        value = decimal_or_null(F.replace(s, F.lit(" " + unit), F.lit(""))) * F.lit(factor)
+    for unit, per_mbps in BANDWIDTH_UNITS:
+        value = decimal_or_null(F.replace(s, F.lit(" " + unit), F.lit(""))) / F.lit(per_mbps)
         cond = s.contains(unit)
         out = F.when(cond, value) if out is None else out.when(cond, value)
     return out

@@ -418,3 +418,39 @@ SELECT reading_id, meter_id, time, received_at, voltage_R, voltage_Y, voltage_B,
        neutral_current, frequency
 FROM grid_readings ORDER BY time DESC, reading_id DESC LIMIT 1
 """
+
+
+def feed_store_differences(readings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Readings lost between feed and store, stored without a source, or stored more than once.
+
+    ``readings`` is the feed, in which deliveries may repeat; ``stored`` holds
+    ``reading_id`` and ``time`` of every row written. A reading is expected in
+    the store when all its measures are present, the neutral current filled.
+    """
+    feed = readings.where("reading_id IS NOT NULL").groupBy("reading_id").agg(
+        F.max(all_present(list(filled_inputs(readings).values()))).alias("expected"), F.min("time").alias("measured_at")
+    )
+    kept = stored.where("reading_id IS NOT NULL").groupBy("reading_id").agg(F.count(F.lit(1)).alias("n"), F.min("time").alias("stored_time"))
+    n, expected = F.coalesce("n", F.lit(0)), F.coalesce("expected", F.lit(False))
+    problem = F.when(expected & (n == 0), "lost").when(expected & (n > 1), "repeated").when(~expected & (n > 0), "unknown")
+    return (
+        feed.join(kept, "reading_id", "full")
+        .select("reading_id", problem.alias("problem"), n.alias("n_stored"), F.when(F.col("expected").isNull(), F.col("stored_time")).otherwise(F.col("measured_at")).alias("time"))
+        .where("problem IS NOT NULL")
+    )
+
+
+def store_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile the live readings with what the streams wrote to the time-series store."""
+    return feed_store_differences(_readings(spark, tables_dir), read_table(spark, tables_dir, "grid_store"))
+
+
+STORE_RECONCILIATION_SQL = f"""
+WITH r AS (SELECT reading_id, time, {_FILLED_SQL} FROM {_DISTINCT_SQL} WHERE reading_id IS NOT NULL),
+f AS (SELECT reading_id, time, ({_COMPLETE_SQL}) AS expected FROM r),
+s AS (SELECT reading_id, count(*) AS n, min(time) AS time FROM grid_store WHERE reading_id IS NOT NULL GROUP BY reading_id)
+SELECT reading_id, CASE WHEN NOT coalesce(expected, false) THEN 'unknown' WHEN n IS NULL THEN 'lost' ELSE 'repeated' END AS problem,
+       coalesce(n, 0) AS n_stored, CASE WHEN expected IS NULL THEN s.time ELSE f.time END AS time
+FROM f FULL JOIN s USING (reading_id)
+WHERE CASE WHEN coalesce(expected, false) THEN coalesce(n, 0) <> 1 ELSE n > 0 END
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattsight.functions.faults import MEASURES, all_present, detection_reward, rule_fault_label
@@ -171,3 +171,58 @@ def stored_model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STORED_MODEL_CONFUSION_SQL = f"SELECT stored_type, model_type, count(*) AS n FROM ({_MODEL_AUDIT_SQL}) GROUP BY ALL"
+
+
+def threshold_rewards(points: DataFrame, classifier: FaultClassifier, steps: int = 10) -> DataFrame:
+    """Detection counts and reward of every class at the thresholds ``1/steps, 2/steps, ... 1``.
+
+    A class is detected in a point when its probability exceeds the threshold.
+    Each point is counted once per class, by how many thresholds its probability
+    exceeds; the sums for all thresholds follow from those few counts.
+    """
+    spark = points.sparkSession
+    complete = points.where(all_present([F.col(m) for m in MEASURES]))
+    scored = classifier.score(complete.withColumnRenamed("fault_type", "stored_type"))
+    thresholds = F.array(*[F.lit(i / steps) for i in range(1, steps + 1)])
+    passed = scored.select(rule_fault_label().alias("rule_type"), F.posexplode("probabilities").alias("class", "p")).select(
+        "class", (F.col("rule_type") == F.col("class")).alias("is_class"), F.size(F.filter(thresholds, lambda t: F.col("p") > t)).alias("passed")
+    )
+    counts = passed.groupBy("class", "is_class", "passed").agg(F.count(F.lit(1)).alias("n"))
+    grid = spark.range(4).select(F.col("id").cast("int").alias("fault_type"), F.explode(F.sequence(F.lit(1), F.lit(steps))).alias("step"))
+    detected = F.col("passed") >= F.col("step")
+    right = detected == F.col("is_class")
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    sums = grid.join(counts, F.col("fault_type") == F.col("class"), "left").groupBy("fault_type", "step").agg(
+        total(detected).alias("n_detected"),
+        total(detected & F.col("is_class")).alias("n_correct"),
+        (total(right) - total(~right)).cast("double").alias("reward_sum"),
+    )
+    by_reward = Window.partitionBy("fault_type").orderBy(F.desc("reward_sum"), "step")
+    return sums.select(
+        "fault_type", (F.col("step") / steps).cast("decimal(2,1)").alias("threshold"), "n_detected", "n_correct", "reward_sum",
+        (F.row_number().over(by_reward) == 1).alias("best"),
+    )
+
+
+def detection_threshold_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fault class, the reward that each detection threshold earns over the stored points, the best one marked."""
+    return threshold_rewards(kept_points(_points(spark, tables_dir)), load_classifier(spark, tables_dir))
+
+
+DETECTION_THRESHOLD_TUNING_SQL = f"""
+WITH scored AS (
+  SELECT n.probabilities AS p, {rule_sql('k.voltage_R', 'k.voltage_Y', 'k.voltage_B')} AS rule_type
+  FROM ({_COMPLETE_POINTS_SQL}) k JOIN ({network_sql(_COMPLETE_POINTS_SQL, "point_id")}) n ON k.point_id = n.point_id),
+grid AS (SELECT CAST(c.range AS INT) AS fault_type, t.range AS step FROM range(4) c, range(1, 11) t),
+sums AS (
+  SELECT fault_type, step, count(*) FILTER (WHERE p[fault_type + 1] > step / 10) AS n_detected,
+         count(*) FILTER (WHERE p[fault_type + 1] > step / 10 AND rule_type = fault_type) AS n_correct,
+         coalesce(sum(CASE WHEN (p[fault_type + 1] > step / 10) = (rule_type = fault_type) THEN 1.0 WHEN p IS NOT NULL THEN -1.0 END), 0) AS reward_sum
+  FROM grid LEFT JOIN scored ON true GROUP BY fault_type, step)
+SELECT fault_type, CAST(step / 10 AS DECIMAL(2, 1)) AS threshold, n_detected, n_correct, CAST(reward_sum AS DOUBLE) AS reward_sum,
+       row_number() OVER (PARTITION BY fault_type ORDER BY reward_sum DESC, step) = 1 AS best
+FROM sums
+"""

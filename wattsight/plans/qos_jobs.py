@@ -20,6 +20,7 @@ from wattsight.functions.text import (
     nan_to_null,
     strict_bandwidth_mbps,
     strict_time_of_day_seconds,
+    time_of_day_hour,
     time_of_day_seconds,
     time_of_day_valid,
 )
@@ -40,6 +41,7 @@ from wattsight.plans.sql_parts import (
     trim_sql,
 )
 from wattsight.session import new_work_dir
+from wattsight.sources.csv_records import parsed_records, typed_records
 from wattsight.sources.tables import QOS_LOG, read_table
 
 
@@ -511,3 +513,44 @@ SELECT q.row_id, {tod_format_sql('q.Timestamp')} AS time_of_day, {mbps_sql('q.Re
        f.label, f.is_test
 FROM qos_log q JOIN f ON q.row_id = f.row_id JOIN v ON q.Application_Type IS NOT DISTINCT FROM v.a CROSS JOIN k
 """
+
+
+# ---------------------------------------------------------------- demand and grant
+def bandwidth_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bandwidth required, granted and missing per application and hour of day.
+
+    Only lines with both numbers count. A surplus on one line never makes up for
+    a shortfall on another.
+    """
+    lines = _qos(spark, tables_dir).select(
+        F.col("Application_Type").alias("application"),
+        time_of_day_hour("Timestamp").alias("hour"),
+        bandwidth_mbps("Required_Bandwidth").alias("required"),
+        nan_to_null("Allocated_Bandwidth").alias("granted"),
+    ).where("required IS NOT NULL AND granted IS NOT NULL")
+    short = F.col("granted") < F.col("required")
+    return lines.groupBy("application", "hour").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("required").alias("required_mbps"),
+        F.sum("granted").alias("allocated_mbps"),
+        F.count(F.when(short, 1)).alias("n_short"),
+        F.sum(F.when(short, F.col("required") - F.col("granted")).otherwise(0.0)).alias("shortfall_mbps"),
+    )
+
+
+BANDWIDTH_SHORTFALL_SQL = f"""
+SELECT application, hour, count(*) AS n_lines, sum(required) AS required_mbps, sum(granted) AS allocated_mbps,
+       count(*) FILTER (WHERE granted < required) AS n_short, sum(greatest(required - granted, 0)) AS shortfall_mbps
+FROM (SELECT Application_Type AS application, {tod_seconds_sql('Timestamp')} // 3600 AS hour,
+             {mbps_sql('Required_Bandwidth')} AS required, {nan_null_sql('Allocated_Bandwidth')} AS granted FROM qos_log)
+WHERE required IS NOT NULL AND granted IS NOT NULL GROUP BY ALL
+"""
+
+
+# ---------------------------------------------------------------- CSV export
+def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log's CSV export as typed columns, every record kept; malformed records also go to a quarantine table."""
+    lines = read_table(spark, tables_dir, "qos_log_csv")
+    records = parsed_records(lines)
+    records.where("malformed").select("line_id", "line").write.parquet(new_work_dir(spark, "csv-quarantine"))
+    return typed_records(records)

@@ -15,26 +15,37 @@ from pyspark.sql import types as T
 from wattsight.functions.faults import MEASURES
 
 MEASUREMENT = "grid_data"
-CORRUPT = "_corrupt_record"
 
 POINT_BODY = T.StructType(
     [
         T.StructField("measurement", T.StringType()),
         T.StructField("tags", T.StructType([T.StructField("fault_type", T.StringType()), T.StructField("meter", T.StringType())])),
         T.StructField("fields", T.StructType([T.StructField(m, T.DoubleType()) for m in MEASURES])),
-        T.StructField(CORRUPT, T.StringType()),
     ]
 )
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# A body holding one JSON object: '{' ... '}' with only white space around it.
-OBJECT_PATTERN = r"(?s)^\s*\{.*\}\s*$"
+# Single quotes and bare NaN or Infinity are not JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body parsed with the declared schema; unreadable text lands in ``_corrupt_record``."""
+    """The body parsed with the declared schema; a field of another type than declared is NULL."""
     c = F.col(body) if isinstance(body, str) else body
-    return F.from_json(c, POINT_BODY, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(c, POINT_BODY, STRICT_JSON)
+
+
+def is_json_object(text: Column | str) -> Column:
+    """Whether the text is exactly one valid JSON object, whatever the types of its values.
+
+    The JSON reader stops after the first complete value. So the text is read
+    inside an array and inside an object: what may follow the first value in one
+    of them is an error in the other.
+    """
+    c = F.col(text) if isinstance(text, str) else text
+    listed = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    named = F.from_json(F.concat(F.lit('{"body":'), c, F.lit("}")), "map<string,map<string,string>>", STRICT_JSON)
+    return listed.isNotNull() & F.coalesce(named["body"].isNotNull(), F.lit(False))
 
 
 def integer_text(c: Column) -> Column:
@@ -48,14 +59,11 @@ def typed_points(points: DataFrame) -> DataFrame:
     Works on batch and streaming frames.
     """
     j = points.withColumn("_j", parse_body("body"))
-    # The JSON reader stops after the first complete object, so text trailing it is checked here.
-    one_object = F.col("body").rlike(OBJECT_PATTERN)
-    valid = one_object & (F.col("_j.measurement").isNotNull() | F.col(f"_j.{CORRUPT}").isNull())
     return j.select(
         "point_id",
         "time",
         "body",
-        valid.alias("valid_json"),
+        is_json_object("body").alias("valid_json"),
         F.col("_j.measurement").alias("measurement"),
         integer_text(F.col("_j.tags.fault_type")).alias("fault_type"),
         F.col("_j.tags.meter").alias("meter"),

@@ -80,6 +80,21 @@ FAULT_MODEL = T.StructType(
     ]
 )
 
+#: One record of the log's CSV export in each row, header included.
+QOS_LOG_CSV = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("line", T.StringType())])
+
+#: What the streams wrote to the time-series store, repeated writes included.
+GRID_STORE = T.StructType(
+    [
+        T.StructField("write_id", T.LongType()),
+        T.StructField("reading_id", T.LongType()),
+        T.StructField("time", T.TimestampType()),
+        T.StructField("fault_type", T.IntegerType()),
+        T.StructField("stream", T.StringType()),
+        T.StructField("written_at", T.TimestampType()),
+    ]
+)
+
 SCHEMAS = {
     "qos_log": QOS_LOG,
     "grid_readings": GRID_READINGS,
@@ -88,6 +103,8 @@ SCHEMAS = {
     "bandwidth_forecasts": BANDWIDTH_FORECASTS,
     "fault_scaler": FAULT_SCALER,
     "fault_model": FAULT_MODEL,
+    "qos_log_csv": QOS_LOG_CSV,
+    "grid_store": GRID_STORE,
 }
 
 
