@@ -7,7 +7,7 @@ rows and repeated keys.
 import pytest
 
 from tests.compare import assert_same, duck
-from wattsight.plans import fault_jobs, forecast_reports, grid_jobs, point_jobs, qos_jobs, store_jobs
+from wattsight.plans import episodes, fault_jobs, forecast_reports, grid_jobs, point_jobs, qos_jobs, store_jobs
 from wattsight.streaming import audit, classify, latest
 
 JOBS = {
@@ -74,6 +74,7 @@ JOBS = {
     "forecast_coverage": (forecast_reports.forecast_coverage, forecast_reports.FORECAST_COVERAGE_SQL),
     "bandwidth_shortfall": (qos_jobs.bandwidth_shortfall, qos_jobs.BANDWIDTH_SHORTFALL_SQL),
     "detection_threshold_tuning": (point_jobs.detection_threshold_tuning, point_jobs.DETECTION_THRESHOLD_TUNING_SQL),
+    "fault_episodes": (episodes.fault_episodes, episodes.FAULT_EPISODES_SQL),
     "store_reconciliation": (grid_jobs.store_reconciliation, grid_jobs.STORE_RECONCILIATION_SQL),
     "stored_model_confusion": (point_jobs.stored_model_confusion, point_jobs.STORED_MODEL_CONFUSION_SQL),
 }
