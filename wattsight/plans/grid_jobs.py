@@ -330,7 +330,10 @@ def latest_reading_per_meter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each meter's reading with the greatest time, ties to the greater reading_id."""
     r = _readings(spark, tables_dir)
     cols = [c for c in READING_COLUMNS if c not in ("meter_id", "received_at")]
-    latest = r.groupBy("meter_id").agg(F.max_by(F.struct(*cols), F.struct("time", "reading_id")).alias("r"))
+    # Whole rows are compared only among those of the latest time; the first aggregate hashes two numbers and never sorts.
+    newest = r.groupBy(F.col("meter_id").alias("meter")).agg(F.max("time").alias("latest"))
+    candidates = r.join(newest, F.col("meter_id").eqNullSafe(F.col("meter")) & F.col("time").eqNullSafe(F.col("latest")), "left_semi")
+    latest = candidates.groupBy("meter_id").agg(F.max_by(F.struct(*cols), "reading_id").alias("r"))
     return latest.select("meter_id", "r.*")
 
 
