@@ -139,11 +139,20 @@ def test_licences_are_found_across_wrapped_lines(spark):
     assert [r["quoted"] for r in got] == [[], [], [], [], ["MIT"], []]
 
 
-def test_every_known_sentence_passes_the_stem_filter():
-    import re
-
-    stems = re.compile(licences.STEMS)
-    assert all(stems.search(form) for forms in licences.SENTENCES.values() for form in forms if "CC BY" not in form or "icensed" in form)
+def test_every_known_sentence_is_found(spark):
+    custom = {"house": ["Nur für den Dienstgebrauch", "社外秘"], "none": ["..."]}
+    for sentences in (licences.SENTENCES, custom):
+        forms = [(form + ".", name) for name, forms in sentences.items() for form in forms]
+        frame = spark.createDataFrame(forms, "text string, name string")
+        got = frame.select("name", licences.sentence_identifiers(F.col("text"), sentences).alias("found")).collect()
+        assert [r["found"] for r in got] == [[r["name"]] if r["name"] != "none" else [] for r in got]
+
+
+def test_reserved_rights_are_named_unless_a_licence_follows(spark):
+    bsd = " ".join(licences.SENTENCES[i][0] + "." for i in ("bsd-grant", "bsd-source", "bsd-binary"))
+    texts = ["Some prose.\nAll rights reserved.", "(c) 2020 A. Writer. ALL RIGHTS RESERVED", "Copyright 2020 A. Writer\nAll rights reserved.\n\n" + bsd]
+    got = licences.licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r["licences"] for r in got] == [["All-Rights-Reserved"], ["All-Rights-Reserved"], ["BSD-2-Clause"]]
 
 
 def test_empty_tables_give_empty_results(spark, nothing):

@@ -35,7 +35,7 @@ SENTENCES = {
     ],
     "gpl3-name": ["This work is licensed under the GNU General Public License, version 3", "Licensed under the GNU General Public License, version 3", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
     "gpl-grant-3": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"
     ],
     "gpl-grant-2": [
         "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version"
@@ -52,6 +52,7 @@ SENTENCES = {
     "cc-by-nc-name": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "cc-by-name": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"],
     "cc-by-sa-name": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "rights-reserved": ["All rights reserved"],
 }
 
 #: Rules in order of precedence: licence, whole text or mention, and the sentences in their order.
@@ -70,15 +71,22 @@ RULES = [
     ("CC-BY-NC-4.0", "mention", ["cc-by-nc-name"]),
     ("CC-BY-4.0", "mention", ["cc-by-name"]),
     ("CC-BY-SA-4.0", "mention", ["cc-by-sa-name"]),
+    ("All-Rights-Reserved", "mention", ["rights-reserved"]),
 ]
 
-#: Every known sentence holds one of these, so a text without them has no licence sentence.
-STEMS = "(?i)licen[sc]e|permission|redistribut|warrant|free software|copyright"
-
 
 def _normalised(sentence: Column) -> Column:
-    """Lower case; everything but letters and digits becomes one space; none at the ends."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    """Everything but letters and digits becomes one space; none at the ends."""
+    return F.btrim(F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", " "))
+
+
+def telling_words(forms: list[str]) -> list[str]:
+    """Words of which every normalised sentence holds one, so a text without them has none of the sentences."""
+    words: list[str] = []
+    for form in sorted(forms, key=len):
+        if not any(word in form for word in words):
+            words.append(max(form.split(), key=len))
+    return words
 
 
 def sentence_identifiers(text: Column, sentences: dict[str, list[str]] = SENTENCES) -> Column:
@@ -88,17 +96,21 @@ def sentence_identifiers(text: Column, sentences: dict[str, list[str]] = SENTENC
     at an empty line. A sentence that is unknown as a whole is looked up by its
     last line, which catches notices below a line that lacks its full stop.
     """
-    known = F.create_map(*[F.lit(x) for name, forms in sentences.items() for form in forms for x in (_plain(form), name)])
+    names = {_plain(form): name for name, forms in sentences.items() for form in forms if _plain(form)}
+    if not names:
+        return F.array().cast("array<string>")
+    known = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+    telling, text = "|".join(telling_words(list(names))), F.lower(text)
     parts = F.split(text, r"(?<=[.!?:])\s+|\n\s*\n")
     found = F.transform(
-        F.filter(parts, lambda part: part.rlike(STEMS)),
+        F.filter(parts, lambda part: part.rlike(telling)),
         lambda part: F.coalesce(F.element_at(known, _normalised(part)), F.element_at(known, _normalised(F.substring_index(F.btrim(part), "\n", -1)))),
     )
-    return F.when(text.rlike(STEMS), F.filter(found, lambda name: name.isNotNull())).otherwise(F.array().cast("array<string>"))
+    return F.when(text.rlike(telling), F.filter(found, lambda name: name.isNotNull())).otherwise(F.array().cast("array<string>"))
 
 
 def _plain(sentence: str) -> str:
-    return " ".join("".join(c if c.isascii() and c.isalnum() else " " for c in sentence.lower()).split())
+    return " ".join("".join(c if c.isalnum() else " " for c in sentence.lower()).split())
 
 
 def licence_scan(documents: DataFrame, sentences: dict[str, list[str]] = SENTENCES, rules: list[tuple] = RULES) -> DataFrame:
@@ -112,6 +124,8 @@ def licence_scan(documents: DataFrame, sentences: dict[str, list[str]] = SENTENC
     """
     found = documents.select("doc_id", sentence_identifiers(whole_text(), sentences).alias("sentence_ids"))
     trail = F.concat(F.lit(" "), F.array_join("sentence_ids", " "), F.lit(" "))
+    for ids in (ids for _, kind, ids in rules if kind == "text"):
+        trail = F.replace(trail, F.lit(f" rights-reserved {' '.join(ids)} "), F.lit(f" {' '.join(ids)} "))
 
     def matching(kinds: tuple[str, ...]) -> Column:
         names = [F.when(F.contains(trail, F.lit(f" {' '.join(ids)} ")), name) for name, kind, ids in rules if kind in kinds]
