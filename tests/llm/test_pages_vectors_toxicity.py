@@ -19,6 +19,25 @@ def test_main_text_leaves_the_page_around_it_out():
     assert pages.main_text(PAGE.replace("article>", "div>")).startswith("A & B Short. This is the first")
 
 
+@pytest.mark.parametrize("kind", ["article>", "div>"])
+def test_open_heads_and_forms_around_the_page_keep_its_text(kind):
+    page = PAGE.replace("article>", kind)
+    want = pages.main_text(page)
+    assert "first paragraph" in want
+    assert pages.main_text(page.replace("</head>", "")) == want
+    assert pages.main_text(page.replace("</head><body>", "")) == want
+    field = '<input type="hidden" name="state"><p><label>Search</label> <input name="q"></p>'
+    wrapped = page.replace("<form><p>Name</p></form>", "").replace("<body>", f'<body><form id="form1">{field}').replace("</body>", "</form></body>")
+    assert pages.main_text(wrapped) == want
+
+
+def test_text_ends_an_open_head_and_terms_in_a_form_stay_out():
+    assert pages.main_text("<head><title>T</title><meta name=a>Plain <b>text</b>") == "Plain text"
+    terms = "<form><p>Name</p><p>With this form you agree to the terms of the site and that we may write to you.</p></form>"
+    page = PAGE.replace("article>", "div>")
+    assert pages.main_text(page.replace("<form>", terms + "<form>")) == pages.main_text(page)
+
+
 @pytest.mark.parametrize("page, text", [(None, ""), ("", ""), ("<p>", ""), ("<!-- open", ""), ("<p>one<p>two", "one two"), ("a < b", "a < b")])
 def test_odd_pages(page, text):
     assert pages.main_text(page) == text

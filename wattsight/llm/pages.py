@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,11 @@ STOP_WORDS = frozenset(
     "el y los del las por con una su para al lo como más o pero sus le ha me si sin sobre este ya entre".split()
 )
 #: Elements that never hold main text.
-SKIPPED = frozenset("head nav footer aside form button select textarea noscript template iframe svg dialog menu object canvas audio video".split())
+SKIPPED = frozenset("head nav footer aside button select textarea noscript template iframe svg dialog menu object canvas audio video".split())
+#: Elements that may stand in a page's head. Any other, and text, ends it, as its end tag is optional.
+HEAD_PARTS = frozenset("head title base link meta style script noscript template".split())
+#: Form elements that the text beside them names.
+FIELDS = frozenset("input label select textarea".split())
 #: Words in a class or id that mark a part of the page beside the main text.
 SIDE_PARTS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner cookie cookies consent gdpr notice alert newsletter subscribe "
@@ -62,6 +67,8 @@ class Block:
     text: str
     linked: int
     in_article: bool
+    form: int = 0  # number of the form around it; 0 outside forms and in an article that a form wraps
+    is_field: bool = False
 
     def label(self) -> bool | None:
         """Main text or not; None where the block is too short to tell."""
@@ -88,17 +95,19 @@ def _is_side_part(tag: str, attributes: str, in_article: bool) -> bool:
 
 def blocks(page: str) -> Iterator[Block]:
     """The page's blocks in order, without those in parts that never hold main text."""
-    opened: list[tuple[str, bool, bool]] = []  # tag, skipped, in an article
+    opened: list[tuple[str, bool, bool, int]] = []  # tag, skipped, in an article, form
     pieces: list[str] = []
-    linked, in_link, at = 0, 0, 0
+    linked, in_link, at, forms, is_field = 0, 0, 0, 0, False
 
     def finished() -> Iterator[Block]:
         text = " ".join("".join(pieces).split())
         if text:
-            yield Block(text, linked, bool(opened) and opened[-1][2])
+            yield Block(text, linked, *(opened[-1][2:] if opened else (False, 0)), is_field)
 
     def add(raw: str) -> None:
         nonlocal linked
+        if opened and opened[-1][0] == "head" and raw.strip():
+            opened.pop()
         if raw and not (opened and opened[-1][1]):
             text = html.unescape(raw) if "&" in raw else raw
             pieces.append(text)
@@ -111,11 +120,15 @@ def blocks(page: str) -> Iterator[Block]:
         tag = (found["tag"] or "").lower()
         if tag == "a":
             in_link = 0 if found["end"] else 1
+        if tag and not found["end"] and tag not in HEAD_PARTS and opened and opened[-1][0] == "head":
+            opened.pop()
+        if (found["raw"] or tag).lower() in FIELDS and "hidden" not in (found["attributes"] or "").lower():
+            is_field = True
         if tag not in BREAKING and tag not in SKIPPED:
             continue
         yield from finished()
         pieces.clear()
-        linked = 0
+        linked, is_field = 0, False
         if found["end"]:
             if any(o[0] == tag for o in opened):
                 while opened.pop()[0] != tag:
@@ -124,16 +137,33 @@ def blocks(page: str) -> Iterator[Block]:
         elif tag not in VOID:
             if tag in SELF_CLOSING and opened and opened[-1][0] == tag:
                 opened.pop()
-            _, skipped, in_article = opened[-1] if opened else ("", False, False)
-            in_article = in_article or tag in ("article", "main")
-            opened.append((tag, skipped or _is_side_part(tag, found["attributes"], in_article), in_article))
+            _, skipped, in_article, form = opened[-1] if opened else ("", False, False, 0)
+            if tag in ("article", "main"):
+                in_article, form = True, 0
+            elif tag == "form":
+                forms += 1
+                form = forms
+            opened.append((tag, skipped or _is_side_part(tag, found["attributes"], in_article), in_article, form))
     add(page[at:])
     yield from finished()
 
 
+def _without_forms(found: list[Block]) -> list[Block]:
+    """The blocks without forms, but with the text of those that wrap the page or several long texts of it.
+
+    One long text in a form beside the main text is most often its terms.
+    """
+    if not any(b.form for b in found):
+        return found
+    long = Counter(b.form for b in found if b.label())
+    whole_page = all(b.form for b in found)
+    wrapping = {b.form for b in found if whole_page and not long or long[b.form] > (1 if long[0] else 0)}
+    return [b for b in found if not b.form or b.form in wrapping and not (b.is_field and len(b.text) < LONG)]
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page; empty for null, empty and text-free pages."""
-    found = list(blocks(page or ""))
+    found = _without_forms(list(blocks(page or "")))
     if any(b.in_article for b in found):
         found = [b for b in found if b.in_article]
     labels = [b.label() for b in found]
