@@ -73,6 +73,21 @@ def test_automaton_finds_terms_one_edit_away():
     assert [q for *_, q in found] == [False] * 5 + [True]
 
 
+def test_swapped_letters_match():
+    found = list(toxicity.Lexicon(["dullard$"]).matches(["dlulard dlullard dulladr dluladr udllard"]))
+    assert [m for _, m, _ in found] == [1, 1, 1]
+
+
+def test_misspelled_and_inflected_terms_are_learnt(spark):
+    # Made up for the test: mild insults, a third inflected and a third misspelled, each misspelling in few rows.
+    forms = lambda i: ["dullard", "dullards", f"d{'abcefghijkmnopqrst'[i // 9 % 18]}llard"][i // 3 % 3]
+    rows = [(i, f"the garden is green and you {forms(i) if i % 3 == 0 else 'friend'} sit there", int(i % 3 == 0)) for i in range(900)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.trained(spark, frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    scores = model.scores([f"the garden is green and you {word} sit there" for word in ("dullard", "dullards", "dlulard", "dulllard", "friend")])
+    assert (scores[:4] >= toxicity.THRESHOLD).all() and scores[4] < toxicity.THRESHOLD
+
+
 def test_held_out_toxicity(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")

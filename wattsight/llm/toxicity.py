@@ -2,8 +2,8 @@
 
 The lexicon holds the words and word beginnings that labelled toxic documents
 use and clean ones do not. One automaton recognises them all: the product of
-the lexicon's trie with Levenshtein automata, so that a word one edit away from
-a term also matches. It runs over all words of a batch in lockstep. Each kind of
+the lexicon's trie with Levenshtein automata, so that a word one edit, or two
+swapped letters, away from a term also matches. It runs over all words of a batch in lockstep. Each kind of
 match, exact or misspelled, meant or quoted, weighs as much as it told toxic
 from clean documents in training.
 """
@@ -37,6 +37,7 @@ WINDOW = 40
 REPORTING = re.compile(r"\b(?:called|said|says|wrote|quote[ds]?|word|term|insult|slur|reported|phrase)\b[^.!?\n]*$")
 OPENING, CLOSING = "\"“„«‘", "\"”“»’"
 WHOLE = "$"
+SWAPPING = 2
 #: Texts that the automaton runs over at a time.
 LOT = 500
 
@@ -61,8 +62,9 @@ class Lexicon:
     def _compile(self, letters: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Transitions by state and letter class, and per state the best match of a word that ends there.
 
-        A position is (term, letters matched, edits). The first letter must be
-        right, which keeps the number of states near that of the trie.
+        A position is (term, letters matched, edits), with 2 for the edits
+        between two swapped letters. The first letter must be right, which keeps
+        the number of states near that of the trie.
         """
         terms = self.terms
         length = [len(t) - t.endswith(WHOLE) for t in terms]
@@ -79,12 +81,18 @@ class Lexicon:
                 if i == length[t] and not terms[t].endswith(WHOLE):
                     out.add((t, i, e))
                     continue
+                if e == SWAPPING:
+                    if terms[t][i] == letter:
+                        out.add((t, i + 2, 1))
+                    continue
                 if i < length[t] and terms[t][i] == letter:
                     out.add((t, i + 1, e))
                 if e == 0 and edited[t] and i > 0:
                     out.add((t, i, 1))
                     if i < length[t]:
                         out.add((t, i + 1, 1))
+                    if i + 1 < length[t] and terms[t][i + 1] == letter:
+                        out.add((t, i, SWAPPING))
             return closed(out)
 
         start = frozenset((t, 0, 0) for t in range(len(terms)))
@@ -161,8 +169,8 @@ def learnt_terms(labelled: DataFrame) -> list[str]:
     for term, n in counts.items():
         longer[term[:-1]] = max(longer[term[:-1]], n)
     specific = {t: n for t, n in counts.items() if longer[t] < 0.9 * n}
-    # What a kept beginning covers needs no entry of its own.
-    kept = [t for t in specific if not any(t[:n] in specific for n in range(MIN_STEM, len(t)))]
+    # What a kept beginning covers needs no entry of its own, but for words that also match when misspelled.
+    kept = [t for t in specific if t.endswith(WHOLE) and len(t) > MIN_EDITED or not any(t[:n] in specific for n in range(MIN_STEM, len(t)))]
     return sorted(kept, key=lambda t: (-counts[t], t))[:MOST_TERMS]
 
 
