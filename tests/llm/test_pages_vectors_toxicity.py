@@ -88,6 +88,15 @@ def test_misspelled_and_inflected_terms_are_learnt(spark):
     assert (scores[:4] >= toxicity.THRESHOLD).all() and scores[4] < toxicity.THRESHOLD
 
 
+def test_every_telling_term_is_kept(spark):
+    # Made up for the test: 600 terms, each in four toxic rows.
+    terms = ["".join("bcdfghklmn"[int(d)] + "aeiouaeiou"[int(d)] for d in f"{i:03}") + "x" for i in range(600)]
+    rows = [(term, 1) for term in terms for _ in range(4)] + [("friend", 0)] * 9600
+    learnt = toxicity.learnt_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    found = {text for text, *_ in toxicity.Lexicon(learnt).matches(terms)}
+    assert len(found) == len(terms) and {t + "$" for t in terms} <= set(learnt)
+
+
 def test_held_out_toxicity(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")

@@ -24,8 +24,6 @@ from wattsight.llm.corpus import corpus_table, whole_text, written
 
 #: Labelled documents to learn from, at most, by class. Drawn by a hash of the identifier.
 MOST_TOXIC, MOST_CLEAN = 6_000, 12_000
-#: Terms to keep at most from each half of them, those of the most toxic documents first.
-MOST_TERMS = 400
 #: Toxic documents that must hold a term, and how much rarer it must be in clean ones.
 MIN_DOCUMENTS, MIN_RATIO = 4, 20.0
 #: Beginnings of words can be terms from this length on; whole words of at least MIN_EDITED letters match with one edit.
@@ -53,7 +51,7 @@ class Lexicon:
     def __init__(self, terms: list[str]):
         self.terms = terms
         letters = sorted({c for t in terms for c in t if c != WHOLE})
-        self.letter_class = np.zeros(0x110000, np.uint8)
+        self.letter_class = np.zeros(0x110000, np.uint16)
         for i, c in enumerate(letters):
             self.letter_class[ord(c)] = i + 1
         self.steps, self.found = self._compile(letters)
@@ -161,7 +159,7 @@ def learnt_terms(labelled: DataFrame) -> list[str]:
     telling = (
         stems.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((F.col("toxic") >= MIN_DOCUMENTS) & (F.col("toxic") * odds >= MIN_RATIO * (F.col("clean") + 0.5)))
-        .orderBy(F.desc("toxic"), "term").limit(8 * MOST_TERMS).collect()
+        .collect()
     )
     counts = {r["term"]: r["toxic"] for r in telling}
     # Of a chain of beginnings that the same documents hold, the longest says most.
@@ -171,7 +169,7 @@ def learnt_terms(labelled: DataFrame) -> list[str]:
     specific = {t: n for t, n in counts.items() if longer[t] < 0.9 * n}
     # What a kept beginning covers needs no entry of its own, but for words that also match when misspelled.
     kept = [t for t in specific if t.endswith(WHOLE) and len(t) > MIN_EDITED or not any(t[:n] in specific for n in range(MIN_STEM, len(t)))]
-    return sorted(kept, key=lambda t: (-counts[t], t))[:MOST_TERMS]
+    return sorted(kept, key=lambda t: (-counts[t], t))
 
 
 @dataclass
@@ -184,11 +182,8 @@ class Model:
 
     def features(self, texts: list[str]) -> np.ndarray:
         """Per text: 1, the strongest match, the sum over kinds of match, the sum over matches for its length, its length."""
-        global _COMPILED
-        if _COMPILED is None or _COMPILED.terms != self.terms:
-            _COMPILED = Lexicon(self.terms)
         kinds, out = defaultdict(int), np.zeros((len(texts), 5))
-        for found in _COMPILED.matches([t.lower() for t in texts]):
+        for found in compiled(self.terms).matches([t.lower() for t in texts]):
             kinds[found] += 1
         for (text, match, quoted), n in kinds.items():
             weight = self.weights.get((match, quoted), 0.0)
@@ -208,6 +203,14 @@ class Model:
 _COMPILED: Lexicon | None = None
 
 
+def compiled(terms: list[str]) -> Lexicon:
+    """The lexicon of the terms, compiled once in each Python worker."""
+    global _COMPILED
+    if _COMPILED is None or _COMPILED.terms != terms:
+        _COMPILED = Lexicon(terms)
+    return _COMPILED
+
+
 def fitted(features: np.ndarray, toxic: np.ndarray, rounds: int = 30, ridge: float = 0.1) -> np.ndarray:
     """Coefficients of a logistic regression, by Newton's method."""
     coefficients = np.zeros(features.shape[1])
@@ -241,7 +244,7 @@ def trained(spark: SparkSession, documents: DataFrame, labels: DataFrame) -> Mod
     proven_on = [{1 - half for half in (0, 1) if term in chosen[half]} for term in terms]
 
     def kinds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon = Lexicon(terms)
+        lexicon = compiled(terms)
         for batch in batches:
             toxic, halves = batch["toxic"].to_numpy(), batch["half"].to_numpy()
             found = set(lexicon.matches([(t or "").lower() for t in batch["text"]]))
