@@ -119,6 +119,24 @@ def test_tokens_equal_the_library_and_decode_back(spark, documents, rows):
         assert row["decoded_sha256"] == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_digests_come_from_the_incremental_decoder(monkeypatch):
+    import pandas as pd
+
+    class Documents:
+        """Runs the digest function in this process."""
+
+        dtypes = [("doc_id", "bigint")]
+        select = lambda self, *_: self
+        mapInPandas = lambda self, digest, _: next(digest(iter([pd.DataFrame({"doc_id": [1], "text": ["two words"]})])))
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        definition = f.read()
+    monkeypatch.setattr(bpe, "_definition", lambda *_: type("Shared", (), {"value": definition}))
+    monkeypatch.setattr(bpe.Transducer, "decode", lambda *_: iter([" decoded"]))
+    assert bpe.token_digests(None, Documents()).loc[0, "decoded_sha256"] == hashlib.sha256(b"decoded").hexdigest()
+
+
 def test_mixing_reaches_its_targets(spark, documents):
     targets = {
         "source": spark.createDataFrame([("s0", 0.25), ("s1", 0.25), ("s2", 0.25), ("s3", 0.25)], "source string, share double"),

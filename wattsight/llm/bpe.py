@@ -15,7 +15,7 @@ import json
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -130,22 +130,24 @@ class Transducer:
             out.append(ids)
         return np.frombuffer(b"".join(out), "<u4")
 
-    @property
+    @cached_property
+    def readable(self) -> dict[int, bytes]:
+        """The bytes that each identifier stands for, with a space at word ends."""
+        bytes_of = {letter: byte for byte, letter in BYTE_LETTERS.items()}
+        return {i: bytes(bytes_of.get(c, 63) for c in s.removesuffix(WORD_END)) + b" " * s.endswith(WORD_END) for i, s in self.pieces.items()}
+
+    @cached_property
     def printed(self) -> dict[int, bytes]:
-        """Each identifier's vocabulary string in UTF-8."""
-        if not hasattr(self, "_printed"):
-            self._printed = {i: s.encode() for i, s in self.pieces.items()}
-        return self._printed
+        """Each identifier's vocabulary string in UTF-8 behind a space, which is how files without a decoder rule print it."""
+        return {i: b" " + s.encode() for i, s in self.pieces.items()}
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
-        """The text that the identifiers stand for, piece by piece, as soon as whole characters are known."""
-        bytes_of = {letter: byte for byte, letter in BYTE_LETTERS.items()}
+    def decode(self, ids: Iterable[int], output: dict[int, bytes] | None = None) -> Iterator[str]:
+        """The text that the identifiers stand for, piece by piece, as soon as whole characters are known.
+
+        ``output`` gives the bytes to put out for each identifier, ``readable`` by default.
+        """
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        for i in ids:
-            piece = self.pieces[int(i)]
-            ends = piece.endswith(WORD_END)
-            letters = piece[: -len(WORD_END)] if ends else piece
-            text = state.decode(bytes(bytes_of.get(c, 63) for c in letters)) + " " * ends
+        for text in map(state.decode, map((output or self.readable).__getitem__, ids)):
             if text:
                 yield text
         if rest := state.decode(b"", True):
@@ -192,12 +194,11 @@ def token_digests(spark: SparkSession, documents: DataFrame, tokenizer_file: str
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = transducer(definition.value)
-        printed = coder.printed
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 ids = coder.encode(text or "")
-                decoded = b" ".join(map(printed.__getitem__, ids.tolist()))
+                decoded = "".join(coder.decode(ids.tolist(), coder.printed))[1:].encode()
                 rows.append((len(ids), hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()))
             out = pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"], index=batch.index)
             out.insert(0, "doc_id", batch["doc_id"])
