@@ -13,6 +13,7 @@ from wattsight.sources.tables import GRID_POINTS, GRID_READINGS, read_table
 from wattsight.streaming.audit import read_audit, start_audit_stream
 from wattsight.streaming.classify import (
     StreamPaths,
+    read_counts,
     read_store,
     readings_folder_stream,
     start_alert_stream,
@@ -71,7 +72,7 @@ def test_classification_stream_equals_batch_across_restart(spark, small_tables,
     start_count_stream(spark, paths)
     alerts = spark.read.parquet(paths.alerts)
     assert alerts.count() == batch.count() == alerts.select("reading_id").distinct().count()
-    counts = {r["fault_type"]: r["n"] for r in spark.read.parquet(paths.counts).collect()}
+    counts = {r["fault_type"]: r["n"] for r in read_counts(spark, paths).collect()}
     want = {r["fault_type"]: r["count"] for r in batch.groupBy("fault_type").count().collect()}
     assert counts == want
     quarantined = spark.read.parquet(paths.quarantine)

@@ -1,52 +1,29 @@
-"""Batch backfill of the time-series store: classify readings and merge them in by reading.
-
-The store is a Parquet table partitioned by ``date`` and ``fault_type``. A
-merge finds the stored rows of the readings that arrive, wherever they lie, and
-rewrites the partitions that lose or gain a row (dynamic partition overwrite).
-A partition that loses its last row keeps one row without a ``reading_id``,
-which readers of the store leave out. The merged rows are checkpointed first,
-so the overwrite never reads the files it replaces. Rerunning a merge with the
-same rows leaves the store unchanged. Streams add to the same table.
+"""Batch work on the time-series store: backfill of classified readings, and compaction.
+
+Both write the store as a whole new version, while streams may go on adding to
+it. A run that stops midway changes nothing, and a second run finds nothing to do.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from wattsight.functions.instants import utc_date
 from wattsight.plans.grid_jobs import CLASSIFIED_COLUMNS, classify_readings, distinct_readings, load_classifier
-from wattsight.session import checkpoint_root, is_directory, new_work_dir
-from wattsight.sources.tables import read_table
-from wattsight.streaming.classify import STORE_SCHEMA, read_store
-
+from wattsight.session import new_work_dir
+from wattsight.sources.store import VersionedTable
+from wattsight.sources.tables import GRID_STORE, read_table
+from wattsight.streaming.classify import read_store, store_table
 
-def _has_rows(spark: SparkSession, path: str) -> bool:
-    return is_directory(spark, path) and spark.read.schema(STORE_SCHEMA).parquet(path).limit(1).count() > 0
+#: What several streams write: the class that one gave a reading, and when.
+WRITES_SCHEMA = T.StructType([*GRID_STORE.fields, T.StructField("date", T.DateType())])
 
 
 def upsert_store(spark: SparkSession, rows: DataFrame, store_dir: str) -> None:
     """Merge classified rows into the store keyed by ``reading_id``; a stored row is replaced, not duplicated."""
-    new = rows.dropDuplicates(["reading_id"]).select(*CLASSIFIED_COLUMNS)
-    partition = ["date", "fault_type"]
-    if _has_rows(spark, store_dir):
-        checkpoint_root(spark)
-        new = new.checkpoint()
-        stored = spark.read.schema(STORE_SCHEMA).parquet(store_dir).select(*CLASSIFIED_COLUMNS)
-        left = stored.join(new.select("reading_id"), "reading_id", "left_semi").select(*partition)
-        touched = left.unionByName(new.select(*partition)).distinct()
-        kept = read_store(spark, store_dir).join(touched, partition, "left_semi").join(new.select("reading_id"), "reading_id", "left_anti")
-        merged = kept.select(*CLASSIFIED_COLUMNS).unionByName(new)
-        emptied = touched.join(merged.select(*partition).distinct(), partition, "left_anti")
-        merged = merged.unionByName(emptied, allowMissingColumns=True).select(*CLASSIFIED_COLUMNS).checkpoint()
-    else:
-        merged = new
-    (
-        merged.hint("rebalance", *partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition)
-        .parquet(store_dir)
-    )
+    store_table(spark, store_dir).merge(rows.dropDuplicates(["reading_id"]).select(*CLASSIFIED_COLUMNS))
 
 
 def backfill(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
@@ -61,3 +38,29 @@ def backfill(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
 def grid_store_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch backfill: all readings classified and merged into a time-series store keyed by reading."""
     return backfill(spark, tables_dir, new_work_dir(spark, "grid-store"))
+
+
+def compacted_store(spark: SparkSession, store_dir: str, days: list) -> DataFrame:
+    """Leave one row of each reading in the partitions of ``days``, the one written last, and return the whole store."""
+    store = VersionedTable(spark, store_dir, WRITES_SCHEMA)
+    store.compact(days, latest=["written_at", "write_id"])
+    return store.read()
+
+
+def store_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A store that several streams wrote, compacted on all its days: one row per reading, the one written last."""
+    store_dir = new_work_dir(spark, "written-store")
+    writes = read_table(spark, tables_dir, "grid_store").withColumn("date", utc_date("time"))
+    store = VersionedTable(spark, store_dir, WRITES_SCHEMA)
+    for stream in [r[0] for r in writes.select("stream").distinct().orderBy("stream").collect()]:
+        store.add(writes.where(F.col("stream") == stream))
+    days = [r[0] for r in writes.select("date").distinct().collect()]
+    return compacted_store(spark, store_dir, days).select("write_id", "reading_id", "time", "date", "fault_type", "stream", "written_at")
+
+
+#: What is left of ``grid_store`` once all its days are compacted.
+STORE_COMPACTION_SQL = """
+SELECT write_id, reading_id, time, CAST(time AS DATE) AS date, fault_type, stream, written_at
+FROM grid_store
+QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY written_at DESC, write_id DESC) = 1
+"""

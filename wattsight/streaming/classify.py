@@ -1,12 +1,13 @@
 """Live fault classification into a partitioned time-series store, with alerts and running counts.
 
-Readings are classified as they arrive and appended to a Parquet store
-partitioned by ``date`` and ``fault_type``, the table that the batch backfill
-also merges into. Each micro-batch drops repeated deliveries within itself and
-readings that the store already holds, however late they come, so that a
-restart or a replayed batch adds nothing. Readings with a missing input go to
-the quarantine table in the same way. Alerts and running counts read the store
-back as a stream.
+Readings are classified as they arrive and appended to a versioned Parquet
+store partitioned by ``date`` and ``fault_type``, the table that the batch
+backfill also merges into. Each micro-batch drops repeated deliveries within
+itself and readings that the store already holds, however late they come, so
+that a restart or a replayed batch adds nothing. Readings with a missing input
+go to the quarantine table in the same way. Alerts and running counts follow the
+store's commits and take from each the readings that were new to the store, so a
+backfill in between repeats nothing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import types as T
 from wattsight.functions.faults import MEASURES, fault_message
 from wattsight.operators.network import FaultClassifier
 from wattsight.plans.grid_jobs import CLASSIFIED_COLUMNS, classify_readings, load_classifier
+from wattsight.functions.instants import utc_date
 from wattsight.session import is_directory, new_work_dir
+from wattsight.sources.store import VersionedTable
 from wattsight.streaming.sources import file_stream, table_stream
 
 STORE_SCHEMA = T.StructType(
@@ -71,14 +74,20 @@ def _run(writer, available_now: bool = True, wait: bool = True):
     return q
 
 
-def _append_new(rows: DataFrame, folder: str, dates: list | None, partitions: list[str]) -> None:
-    """Append the rows whose ``reading_id`` the table does not hold yet; ``dates`` limits where to look."""
-    spark = rows.sparkSession
+def _quarantine(incomplete: DataFrame, folder: str) -> None:
+    """Append the readings that the quarantine table doesn't hold yet on their dates."""
+    spark = incomplete.sparkSession
+    incomplete = incomplete.withColumn("date", utc_date("time"))
     if is_directory(spark, folder):
-        held = spark.read.schema(STORE_SCHEMA if dates is not None else rows.schema).parquet(folder)
-        held = held if dates is None else held.where(F.col("date").isin(dates))
-        rows = rows.join(held.select("reading_id"), "reading_id", "left_anti").select(*rows.columns)
-    rows.write.mode("append").partitionBy(*partitions).parquet(folder)
+        dates = [r[0] for r in incomplete.select("date").distinct().collect()]
+        held = spark.read.schema(incomplete.schema).parquet(folder).where(F.col("date").isin(dates))
+        incomplete = incomplete.join(held.select("reading_id"), "reading_id", "left_anti").select(*incomplete.columns)
+    incomplete.write.mode("append").partitionBy("date").parquet(folder)
+
+
+def store_table(spark: SparkSession, store_dir: str) -> VersionedTable:
+    """The store of classified readings in a folder."""
+    return VersionedTable(spark, store_dir, STORE_SCHEMA)
 
 
 def start_store_stream(readings: DataFrame, classifier: FaultClassifier, paths: StreamPaths, available_now: bool = True):
@@ -86,67 +95,63 @@ def start_store_stream(readings: DataFrame, classifier: FaultClassifier, paths:
 
     def store(batch: DataFrame, _number: int) -> None:
         classified, incomplete = classify_readings(batch.dropDuplicates(["reading_id"]), classifier)
-        classified = classified.select(*CLASSIFIED_COLUMNS)
-        dates = [r[0] for r in classified.select("date").distinct().collect()]
-        _append_new(classified, paths.store, dates, ["date", "fault_type"])
-        _append_new(incomplete, paths.quarantine, None, [])
+        classified = classified.persist()
+        store_table(batch.sparkSession, paths.store).append_new(classified)
+        classified.unpersist()
+        _quarantine(incomplete, paths.quarantine)
 
     return _run(readings.writeStream.foreachBatch(store).option("checkpointLocation", paths.checkpoint("store")), available_now)
 
 
 def read_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The classified readings in a store, with their declared types."""
-    return spark.read.schema(STORE_SCHEMA).parquet(store_dir).where("reading_id IS NOT NULL").select(*CLASSIFIED_COLUMNS)
-
-
-def store_stream(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The store read back as a stream of its new files."""
-    return spark.readStream.schema(STORE_SCHEMA).parquet(store_dir).where("reading_id IS NOT NULL")
+    return store_table(spark, store_dir).read().select(*CLASSIFIED_COLUMNS)
 
 
 def start_alert_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True, console: bool = False):
-    """One alert per classified reading, normal ones included, appended to the alert table.
+    """One alert for each reading that comes into the store, normal ones included, in the alert table.
 
-    With ``console`` the alerts are printed as they arrive instead (for an operator's terminal).
+    A batch that is run again after a failure replaces what it wrote. With
+    ``console`` the alerts are printed as they arrive instead (for an operator's
+    terminal).
     """
-    alerts = store_stream(spark, paths.store).select(
-        "reading_id",
-        "time",
-        "fault_type",
-        fault_message("fault_type").alias("message"),
-        F.array(*[F.col(m) for m in MEASURES]).alias("readings"),
-    )
-    if console:
-        writer = (
-            alerts.select("reading_id", "time", "message").writeStream.format("console")
-            .option("truncate", False)
-            .option("checkpointLocation", paths.checkpoint("console-alerts"))
-            .outputMode("append")
+    store = store_table(spark, paths.store)
+
+    def alert(commits: DataFrame, number: int) -> None:
+        readings = F.array(*[F.col(m) for m in MEASURES])
+        alerts = store.first_stored(commits).select(
+            "reading_id", "time", "fault_type", fault_message("fault_type").alias("message"), readings.alias("readings")
         )
-        return _run(writer, available_now)
-    writer = (
-        alerts.writeStream.format("parquet")
-        .option("path", paths.alerts)
-        .option("checkpointLocation", paths.checkpoint("alerts"))
-        .outputMode("append")
-    )
-    return _run(writer, available_now)
+        if console:
+            alerts.select("reading_id", "time", "message").show(100, truncate=False)
+        else:
+            alerts.write.mode("overwrite").parquet(f"{paths.alerts}/batch={number}")
+
+    name = "console-alerts" if console else "alerts"
+    return _run(store.commits().writeStream.foreachBatch(alert).option("checkpointLocation", paths.checkpoint(name)), available_now)
 
 
 def start_count_stream(spark: SparkSession, paths: StreamPaths, available_now: bool = True):
-    """Running count of stored readings per fault class; the state lives in the checkpoint.
+    """Running count per fault class of the readings that came into the store, by the class they came with.
 
-    Each micro-batch rewrites the small count table with the complete result.
+    Each batch writes the counts up to its end, from those of the batch before.
     """
-    counts = store_stream(spark, paths.store).groupBy("fault_type").agg(F.count(F.lit(1)).alias("n"))
+    store = store_table(spark, paths.store)
+
+    def count(commits: DataFrame, number: int) -> None:
+        new = store.first_stored(commits).groupBy("fault_type").agg(F.count(F.lit(1)).alias("n"))
+        if number:
+            new = new.unionByName(spark.read.parquet(f"{paths.counts}/batch={number - 1}"))
+        counts = new.groupBy("fault_type").agg(F.sum("n").alias("n"))
+        counts.coalesce(1).write.mode("overwrite").parquet(f"{paths.counts}/batch={number}")
+
+    return _run(store.commits().writeStream.foreachBatch(count).option("checkpointLocation", paths.checkpoint("counts")), available_now)
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(paths.counts)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option(
-        "checkpointLocation", paths.checkpoint("counts")
-    )
-    return _run(writer, available_now)
+def read_counts(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """``fault_type, n`` as of the last batch."""
+    counts = spark.read.parquet(paths.counts)
+    return counts.join(counts.agg(F.max("batch").alias("batch")), "batch").select("fault_type", "n")
 
 
 def classify_table_stream(spark: SparkSession, tables_dir: str, root: str | None = None,
@@ -180,7 +185,7 @@ def stream_fault_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of classified live readings per predicted class."""
     paths = classify_table_stream(spark, tables_dir)
     start_count_stream(spark, paths)
-    return spark.read.parquet(paths.counts).select("fault_type", "n")
+    return read_counts(spark, paths)
 
 
 def readings_folder_stream(spark: SparkSession, folder: str, classifier: FaultClassifier, root: str,
