@@ -119,6 +119,17 @@ def test_tokens_equal_the_library_and_decode_back(spark, documents, rows):
         assert row["decoded_sha256"] == hashlib.sha256(library.decode(ids, skip_special_tokens=False).encode()).hexdigest()
 
 
+def test_long_runs_of_letters_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        coder = bpe.Transducer(f.read())
+    rng = random.Random(8)
+    for letters, n in (("acgt", 1_000_000), ("aaab", 50_000), ("etaoinshr", 300)):
+        text = "".join(rng.choices(letters, k=n))
+        assert coder.encode(text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert not coder.words and not coder.runs
+
+
 def test_digests_come_from_the_incremental_decoder(monkeypatch):
     import pandas as pd
 

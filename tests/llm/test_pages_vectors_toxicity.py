@@ -1,5 +1,7 @@
 """Page text, vector groups and toxicity scores, on small rows made up for the tests."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,26 @@ def test_odd_pages(page, text):
     assert pages.main_text(page) == text
 
 
+LONG = "This is a paragraph of the story that the page is about, and it is long enough to be told by its words. "
+
+
+@pytest.mark.parametrize("around", ["<div>{}</div>", "<main>{}</main>"])
+def test_a_story_beside_teaser_articles_is_kept(around):
+    story = f"<div><h1>Title</h1><p>{LONG}</p><p>{2 * LONG}</p></div>"
+    teasers = "<article><h3>Another</h3><p>Read on.</p></article>" + f"<article><p>Here is what the other page is about, in a sentence that is as long as the story has them.</p></article>"
+    want = " ".join(["Title", LONG.strip(), (2 * LONG).strip()])
+    assert pages.main_text("<body>" + around.format(story + teasers) + "</body>") == want
+    assert pages.main_text(f"<body><h1>Site</h1><article>{story}</article></body>") == want
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a <p>\"", "<a '\"", "<", "<a<", "<!-- ", "<div>", "<div></p>", "<title>", "</", "<p title=\"'>", "&amp", "<a \">'"])
+def test_broken_pages_take_little_time(piece):
+    start = time.process_time()
+    pages.main_text(piece * (1_000_000 // len(piece)))
+    pages.main_text(piece * (500_000 // len(piece)) + "</p>" * 100_000 + ">")
+    assert time.process_time() - start < 20
+
+
 def test_pages_keep_all_rows(spark):
     frame = spark.createDataFrame([(1, "u", PAGE), (1, "u", PAGE), (2, None, None)], "page_id long, url string, html string")
     assert sorted(r["n_chars"] for r in pages.extracted(frame).collect())[0] == 0

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import codecs
 import hashlib
+import heapq
 import json
 import os
 import re
@@ -24,8 +25,10 @@ from tokenizers import Tokenizer
 
 from wattsight.llm.corpus import corpus_table
 
-#: Words kept with their tokens by each Python worker; the table starts anew when full.
-REMEMBERED_WORDS = 600_000
+#: Words kept with their tokens by each Python worker, of this many letters at most; the table starts anew when full.
+REMEMBERED_WORDS, REMEMBERED_LETTERS = 600_000, 64
+#: Symbols from which on the next merge is taken from a heap rather than searched for.
+LONG_SEGMENT = 100
 WORD_END = "</w>"
 
 
@@ -77,6 +80,8 @@ class Transducer:
 
     def merged(self, symbols: list[int]) -> list[int]:
         """Apply the merges to one segment, best rank first and leftmost among equals."""
+        if len(symbols) > LONG_SEGMENT:
+            return self._merged_from_heap(symbols)
         rank_of, none = self.ranks.get, len(self.results)
         ranks = [rank_of(pair, none) for pair in zip(symbols, symbols[1:])]
         while ranks and (best := min(ranks)) < none:
@@ -89,6 +94,25 @@ class Transducer:
                 ranks[i] = rank_of((symbols[i], symbols[i + 1]), none)
         return symbols
 
+    def _merged_from_heap(self, symbols: list[int]) -> list[int]:
+        """The same merges in a time nearly proportional to the segment's length."""
+        n, after, before = len(symbols), list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
+        pairs = enumerate(zip(symbols, symbols[1:]))
+        heap = [(rank, i, *pair) for i, pair in pairs if (rank := self.ranks.get(pair)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            rank, i, left, right = heapq.heappop(heap)
+            j = after[i]
+            if symbols[i] != left or j == n or symbols[j] != right:
+                continue  # a merge beside it came first
+            symbols[i], symbols[j], after[i] = self.results[rank], -1, after[j]
+            if after[i] < n:
+                before[after[i]] = i
+            for k in (before[i], i):
+                if k >= 0 and after[k] < n and (rank := self.ranks.get(pair := (symbols[k], symbols[after[k]]))) is not None:
+                    heapq.heappush(heap, (rank, k, *pair))
+        return [s for s in symbols if s >= 0]
+
     def encode_run(self, run: str) -> bytes:
         """Identifiers of one run of letters, digits or marks, given in byte letters."""
         ids = []
@@ -114,7 +138,9 @@ class Transducer:
             if ids is None:
                 if len(runs) >= REMEMBERED_WORDS:
                     runs.clear()
-                ids = runs[run] = self.encode_run(run)
+                ids = self.encode_run(run)
+                if len(run) <= REMEMBERED_LETTERS:
+                    runs[run] = ids
             out.append(ids)
         return b"".join(out)
 
@@ -126,7 +152,9 @@ class Transducer:
             if ids is None:
                 if len(words) >= REMEMBERED_WORDS:
                     words.clear()
-                ids = words[word] = self.encode_word(word)
+                ids = self.encode_word(word)
+                if len(word) <= REMEMBERED_LETTERS:
+                    words[word] = ids
             out.append(ids)
         return np.frombuffer(b"".join(out), "<u4")
 

@@ -47,13 +47,11 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose start tag closes an open one of the same kind.
 SELF_CLOSING = frozenset("p li dd dt td th tr option".split())
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|textarea|title|noscript|template|iframe|svg)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
-    r"|<[!?/][^>]*>",
-    re.S | re.I,
-)
+#: Elements whose content is not markup.
+RAW = frozenset("script style textarea title noscript template iframe svg".split())
+MARKUP_START = re.compile(r"<(?=[a-zA-Z/!?])")
+TAG_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
+TAG_MARK = re.compile(r"[>\"']")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -62,11 +60,62 @@ MAX_LINK_SHARE = 0.4
 MIN_STOP_SHARE = 0.12
 
 
+@dataclass
+class Tag:
+    """A piece of markup. Comments and declarations have no name; raw elements span their content."""
+
+    start: int
+    end: int
+    name: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+def tags(page: str) -> Iterator[Tag]:
+    """The markup of a page, in a time proportional to its length however broken it is.
+
+    A tag ends at the first > outside quotes. A quote that is never closed counts
+    as any other character, and so does < where no > follows.
+    """
+    last, at, unclosed = page.rfind(">"), 0, set()
+    while found := MARKUP_START.search(page, at):
+        start = found.start()
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+            yield Tag(start, at)
+            continue
+        if start > last:
+            at = start + 1
+            continue
+        closes = page[start + 1] == "/"
+        name = TAG_NAME.match(page, start + 1 + closes)
+        if not name:
+            at = page.index(">", start) + 1
+            yield Tag(start, at)
+            continue
+        at = name.end()
+        while (mark := TAG_MARK.search(page, at, last + 1))[0] != ">":
+            at = mark.end()
+            if mark[0] not in unclosed:
+                close = page.find(mark[0], at, last)
+                if close < 0:
+                    unclosed.add(mark[0])
+                else:
+                    at = close + 1
+        at, tag = mark.end(), Tag(start, mark.end(), name[0].lower(), closes, page[name.end() : mark.start()])
+        if tag.name in RAW and not closes:
+            content = re.compile(rf"</{tag.name}\s*>", re.I).search(page, at)
+            at = tag.end = content.end() if content else len(page)
+        yield tag
+
+
 @dataclass
 class Block:
     text: str
     linked: int
     in_article: bool
+    article: int = 0  # number of the article around it; 0 outside articles
     form: int = 0  # number of the form around it; 0 outside forms and in an article that a form wraps
     is_field: bool = False
 
@@ -93,57 +142,81 @@ def _is_side_part(tag: str, attributes: str, in_article: bool) -> bool:
     return bool(side) and not words & (MAIN_PARTS - {"text", "body", "content", "post"} if words & {"comment", "comments", "ad", "ads", "sidebar"} else MAIN_PARTS)
 
 
+@dataclass
+class Element:
+    """An open element and what holds for the text in it."""
+
+    name: str = ""
+    skipped: bool = False
+    in_article: bool = False
+    article: int = 0
+    form: int = 0
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The page's blocks in order, without those in parts that never hold main text."""
-    opened: list[tuple[str, bool, bool, int]] = []  # tag, skipped, in an article, form
+    opened, names = [Element()], Counter([""])
     pieces: list[str] = []
-    linked, in_link, at, forms, is_field = 0, 0, 0, 0, False
+    linked, in_link, at, forms, articles, is_field = 0, 0, 0, 0, 0, False
 
     def finished() -> Iterator[Block]:
         text = " ".join("".join(pieces).split())
         if text:
-            yield Block(text, linked, *(opened[-1][2:] if opened else (False, 0)), is_field)
+            around = opened[-1]
+            yield Block(text, linked, around.in_article, around.article, around.form, is_field)
+
+    def close() -> str:
+        name = opened.pop().name
+        names[name] -= 1
+        return name
 
     def add(raw: str) -> None:
         nonlocal linked
-        if opened and opened[-1][0] == "head" and raw.strip():
-            opened.pop()
-        if raw and not (opened and opened[-1][1]):
+        if opened[-1].name == "head" and raw.strip():
+            close()
+        if raw and not opened[-1].skipped:
             text = html.unescape(raw) if "&" in raw else raw
             pieces.append(text)
             if in_link:
                 linked += len(text.strip())
 
-    for found in MARKUP.finditer(page):
-        add(page[at : found.start()])
-        at = found.end()
-        tag = (found["tag"] or "").lower()
-        if tag == "a":
-            in_link = 0 if found["end"] else 1
-        if tag and not found["end"] and tag not in HEAD_PARTS and opened and opened[-1][0] == "head":
-            opened.pop()
-        if (found["raw"] or tag).lower() in FIELDS and "hidden" not in (found["attributes"] or "").lower():
+    for tag in tags(page):
+        add(page[at : tag.start])
+        at, name = tag.end, tag.name
+        if name in FIELDS and "hidden" not in tag.attributes.lower():
             is_field = True
-        if tag not in BREAKING and tag not in SKIPPED:
+        if name in RAW and not tag.closes:
+            continue
+        if name == "a":
+            in_link = 0 if tag.closes else 1
+        if name and not tag.closes and name not in HEAD_PARTS and opened[-1].name == "head":
+            close()
+        if name not in BREAKING and name not in SKIPPED:
             continue
         yield from finished()
         pieces.clear()
         linked, is_field = 0, False
-        if found["end"]:
-            if any(o[0] == tag for o in opened):
-                while opened.pop()[0] != tag:
+        if tag.closes:
+            if names[name]:
+                while close() != name:
                     pass
                 in_link = 0
-        elif tag not in VOID:
-            if tag in SELF_CLOSING and opened and opened[-1][0] == tag:
-                opened.pop()
-            _, skipped, in_article, form = opened[-1] if opened else ("", False, False, 0)
-            if tag in ("article", "main"):
-                in_article, form = True, 0
-            elif tag == "form":
+        elif name not in VOID:
+            if name in SELF_CLOSING and opened[-1].name == name:
+                close()
+            around = opened[-1]
+            inner = Element(name, around.skipped, around.in_article, around.article, around.form)
+            if name in ("article", "main"):
+                inner.in_article, inner.form = True, 0
+                if name == "article" and not around.article:
+                    articles += 1
+                    inner.article = articles
+            elif name == "form":
                 forms += 1
-                form = forms
-            opened.append((tag, skipped or _is_side_part(tag, found["attributes"], in_article), in_article, form))
+                inner.form = forms
+            inner.skipped |= _is_side_part(name, tag.attributes, inner.in_article)
+            opened.append(inner)
+            names[name] += 1
     add(page[at:])
     yield from finished()
 
@@ -161,11 +234,25 @@ def _without_forms(found: list[Block]) -> list[Block]:
     return [b for b in found if not b.form or b.form in wrapping and not (b.is_field and len(b.text) < LONG)]
 
 
+def _main_part(found: list[Block]) -> list[Block]:
+    """The blocks of the part that holds most of the long text: the articles, or what stands beside them.
+
+    Articles beside a longer story are teasers for other pages.
+    """
+    sizes = Counter()
+    for b in found:
+        sizes[b.article or (-1 if b.in_article else 0)] += len(b.text) if b.label() else 0
+    if not any(b.in_article for b in found):
+        return found
+    largest = max(sizes, key=lambda part: (sizes[part], part))
+    if largest > 0 or not sizes[largest]:
+        return [b for b in found if b.in_article]
+    return [b for b in found if not b.article and b.in_article == (largest < 0)]
+
+
 def main_text(page: str | None) -> str:
     """The main text of one page; empty for null, empty and text-free pages."""
-    found = _without_forms(list(blocks(page or "")))
-    if any(b.in_article for b in found):
-        found = [b for b in found if b.in_article]
+    found = _main_part(_without_forms(list(blocks(page or ""))))
     labels = [b.label() for b in found]
     before, last = [], None
     for i, label in enumerate(labels):
