@@ -88,6 +88,28 @@ def test_vector_groups_match_all_pairs(spark):
     assert all(got[i] == (0, i, True) for i in range(900, 904))
 
 
+@pytest.mark.parametrize("shard", [60, 1500])
+def test_most_links_are_found_across_shards(spark, monkeypatch, shard):
+    # Made up for the test: one label three times as frequent, groups of close vectors, and rows that can't be linked.
+    monkeypatch.setattr(vectors, "SHARD", shard)
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((900, 24))
+    x[300:600] = x[rng.integers(0, 60, 300)] + 0.05 * rng.standard_normal((300, 24))
+    labels = rng.choice(["a", "a", "a", "b"], 900)
+    rows = [(i, v.tolist(), str(label), 0) for i, (v, label) in enumerate(zip(x, labels))]
+    odd = [(None, x[0].tolist(), "a", 0), (950, [1.0], "a", 0), (951, [2.0], "a", 0), (952, [], "a", 0), (953, [float("inf")] * 24, "a", 0)]
+    frame = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label string, component_id int")
+    got = vectors.linked_vectors(spark, frame).collect()
+    assert len(got) == 905
+    links = {r["vec_id"]: r["n_links"] for r in got}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = ((unit @ unit.T >= 0.98) & (labels[:, None] == labels)).sum(axis=1) - 1
+    found = np.array([links[i] for i in range(900)])
+    assert want.sum() > 1000 and (found <= want).all() and found.sum() >= 0.97 * want.sum()
+    assert [links[i] for i in (950, 951, 952, 953)] == [1, 1, 0, 0]
+    assert vectors.linked_vectors(spark, frame.limit(0)).count() == 0
+
+
 def test_automaton_finds_terms_one_edit_away():
     lexicon = toxicity.Lexicon(["dullard$", "grump"])
     found = list(lexicon.matches(["a dullard, dulard dullarrd dxllard dulla", "grumpiest grmp", 'they said "dullard" once']))

@@ -1,20 +1,18 @@
-"""Near-duplicate embeddings by search in flat neighbour graphs.
-
-Vectors of one label are dealt to overlapping shards around cluster centres: a
-vector belongs to the shard of its nearest centre, its home, and to every other
-whose border is so near that a linked vector may live there. In each shard,
-graphs are built over overlapping stretches of vectors, each vector keeping
-robustly pruned neighbours, and their adjacency lists are united. A greedy
-search from the medoid leads to each home vector's surroundings, and widens
-there as long as it meets linked vectors. Links are verified by their cosine, and the
-share of links found is audited; where one is missing, the shard is searched
-exhaustively in blocks.
+"""Near-duplicate embeddings by search in a flat neighbour graph.
+
+The vectors of a label are dealt to shards around cluster centres, each vector
+to the two nearest ones, of which the nearest is its home. In every shard each
+vector gets a short list of robustly pruned neighbours. The lists of a vector
+from both shards are united, and vectors that turn out to be near one of
+another shard visit it too. Then every shard searches the united graph for the
+links of its home vectors: greedily from the medoid, then outwards from vector
+to vector as long as they are linked. Links are verified by their cosine. Each
+shard audits some of its searches against all its vectors, and where one lacks a
+link, it compares all of them.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +22,12 @@ from pyspark.sql.types import ArrayType, DoubleType
 from wattsight.llm.components import components
 from wattsight.llm.corpus import corpus_table, written
 
-#: Vectors that cluster centres are fitted on, at most, over all labels.
-SAMPLE = 20_000
-#: Vectors a shard should hold, and centres at most for each label.
-SHARD, MOST_CENTRES = 1_000, 256
-#: Neighbours kept by each vector, how much nearer a kept one must be to stand for another, and the stretch length.
-DEGREE, ALPHA, STRETCH = 16, 1.2, 256
-#: Candidates that a search keeps open, and searches audited in each shard.
-BEAM, AUDITED = 12, 32
+#: Vectors of a home shard, about, parts that a larger one is split into at once, and rows drawn for each part's centre.
+SHARD, FAN_OUT, DRAWN = 1_500, 16, 64
+#: Neighbours kept by each vector, those they are chosen from, and how much nearer a kept one must be to stand for another.
+DEGREE, CANDIDATES, ALPHA = 12, 32, 1.2
+#: Vectors searched for at once, and searches audited in each shard.
+AT_ONCE, AUDITED = 256, 32
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -59,78 +55,119 @@ def cluster_centres(units: np.ndarray, k: int, rounds: int = 8) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def _pruned(x: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
-    """Neighbours of each member among the others: the nearest, without those that a kept one is much nearer to."""
-    near = x[members] @ x[members].T
-    order = np.argsort(-near, axis=1)[:, : 4 * DEGREE]
-    out = []
-    for i, candidates in enumerate(order):
-        candidates, kept = candidates[candidates != i], []
-        while len(candidates) and len(kept) < DEGREE:
-            best = candidates[0]
-            kept.append(best)
-            candidates = candidates[1:]
-            candidates = candidates[ALPHA * (1 - near[best, candidates]) > 1 - near[i, candidates]]
-        out.append(members[kept])
+def dealt(spark: SparkSession, classes: DataFrame) -> DataFrame:
+    """``classes`` with the ``cells`` of each vector: its home and the next nearest one of the same split.
+
+    Every label is split by its size, in as many steps as it takes.
+    """
+    label = dict(classes.dtypes)["label"]
+    placed = classes.withColumns({"cell": F.lit("0"), "cells": F.array(F.lit("0"))})
+
+    def centres(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("class_id")
+        found = cluster_centres(np.stack(rows["unit"].to_list()), min(int(rows["parts"].iloc[0]), len(rows)))
+        return pd.DataFrame({"label": [rows["label"].iloc[0]], "cell": [rows["cell"].iloc[0]], "centres": [found.tolist()]})
+
+    while True:
+        parts = F.least(F.lit(FAN_OUT), F.ceil(F.col("n_cell") / SHARD)).cast("int")
+        large = placed.groupBy("label", "cell").agg(F.count("*").alias("n_cell")).where(F.col("n_cell") > 2 * SHARD).withColumn("parts", parts)
+        large = written(spark, large, "vector-cells")
+        if large.isEmpty():
+            return placed
+        share = F.pmod(F.xxhash64("class_id", "cell"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+        drawn = placed.join(large, ["label", "cell"]).where(share * F.col("n_cell") <= DRAWN * F.col("parts"))
+        fitted = drawn.select("label", "cell", "class_id", "unit", "parts").groupBy("label", "cell").applyInPandas(
+            centres, f"label {label}, cell string, centres array<array<double>>"
+        )
+        fitted = written(spark, fitted, "vector-centres")
+        dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
+        far = F.array_sort(F.transform("centres", lambda c, i: F.struct((dot(c, c) / 2 - dot(c, F.col("unit"))).alias("far"), i.alias("i"))))
+        near = F.transform(F.slice(far, 1, 2), lambda s: F.concat(F.col("cell"), F.lit("."), s["i"].cast("string")))
+        moved = placed.join(fitted, ["label", "cell"], "left").withColumn("cells", F.when(F.col("centres").isNull(), F.col("cells")).otherwise(near))
+        placed = written(spark, moved.withColumn("cell", F.col("cells")[0]).select(placed.columns), "vector-shards")
+
+
+def pruned_neighbours(x: np.ndarray) -> np.ndarray:
+    """Up to ``DEGREE`` neighbours of each row, filled up with -1: the nearest, without those that a kept one is much nearer to."""
+    width, out = min(CANDIDATES, len(x) - 1), np.full((len(x), DEGREE), -1)
+    for at in range(0, len(x) if width else 0, AT_ONCE):
+        near = x[at : at + AT_ONCE] @ x.T
+        rows = np.arange(len(near))
+        near[rows, at + rows] = -np.inf
+        candidates = np.argpartition(-near, width - 1, axis=1)[:, :width]
+        order = np.argsort(-np.take_along_axis(near, candidates, axis=1), axis=1, kind="stable")
+        candidates = np.take_along_axis(candidates, order, axis=1)
+        apart = 1 - np.take_along_axis(near, candidates, axis=1)
+        between = 1 - x[candidates] @ x[candidates].transpose(0, 2, 1)
+        left = np.ones_like(candidates, bool)
+        for k in range(DEGREE):
+            some, first = left.any(axis=1), left.argmax(axis=1)
+            out[at + rows[some], k] = candidates[rows, first][some]
+            left &= ALPHA * between[rows, first] > apart
+            left[rows, first] = False
+    return out
+
+
+def greedy_ends(x: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, start: int) -> np.ndarray:
+    """Where a walk to ever nearer neighbours ends for each query."""
+    at, going = np.full(len(queries), start), np.arange(len(queries))
+    best = queries @ x[start]
+    while len(going):
+        around = neighbours[at[going]]
+        cosines = np.where(around < 0, -np.inf, np.einsum("ijk,ik->ij", x[around], queries[going]))
+        top = cosines.argmax(axis=1)
+        nearer = cosines[np.arange(len(going)), top] > best[going]
+        going, next_at, next_best = going[nearer], around[nearer, top[nearer]], cosines[nearer, top[nearer]]
+        at[going], best[going] = next_at, next_best
+    return at
+
+
+def range_search(x: np.ndarray, neighbours: np.ndarray, rows: np.ndarray, start: int, least: float) -> np.ndarray:
+    """For each of ``rows``, which vectors have a cosine of at least ``least`` with it, as far as the graph leads to them.
+
+    A walk that ends outside the range begins again at the vector itself, which
+    is in the graph. From there the search widens, a ring of linked vectors at a time.
+    """
+    queries, order = x[rows], np.arange(len(rows))
+    found, seen = np.zeros((2, len(rows), len(x)), bool)
+    ends = greedy_ends(x, neighbours, queries, start)
+    fresh = np.zeros_like(seen)
+    fresh[order, ends] = fresh[order, rows] = True
+    while fresh.any():
+        seen |= fresh
+        query, node = np.nonzero(fresh)
+        linked = np.concatenate([np.einsum("ij,ij->i", x[node[i : i + 65536]], queries[query[i : i + 65536]]) for i in range(0, len(node), 65536)]) >= least
+        query, node = query[linked], node[linked]
+        found[query, node] = True
+        around = neighbours[node]
+        fresh = np.zeros_like(seen)
+        fresh[np.repeat(query, around.shape[1])[around.ravel() >= 0], around[around >= 0]] = True
+        fresh &= ~seen
+    found[order, rows] = True
+    return found
+
+
+def with_backward_edges(neighbours: np.ndarray) -> np.ndarray:
+    """The lists with each vector also added to those of its neighbours."""
+    node, place = np.nonzero(neighbours >= 0)
+    other = neighbours[node, place]
+    pairs = np.unique(np.concatenate([np.stack([node, other], axis=1), np.stack([other, node], axis=1)]), axis=0)
+    counts = np.bincount(pairs[:, 0], minlength=len(neighbours))
+    out = np.full((len(neighbours), max(1, counts.max(initial=0))), -1)
+    out[pairs[:, 0], np.arange(len(pairs)) - np.repeat(np.cumsum(counts) - counts, counts)] = pairs[:, 1]
     return out
 
 
-def neighbour_graph(x: np.ndarray) -> list[np.ndarray]:
-    """United adjacency lists of graphs over overlapping stretches, in the order of two projections."""
-    lists: list[list[np.ndarray]] = [[] for _ in x]
-    draws = np.random.default_rng(7).standard_normal((2, x.shape[1]))
-    for direction in draws:
-        order = np.argsort(x @ direction, kind="stable")
-        for start in range(0, max(1, len(x) - STRETCH // 2), STRETCH // 2):
-            members = order[start : start + STRETCH]
-            for i, near in zip(members.tolist(), _pruned(x, members)):
-                lists[i].append(near)
-                for j in near.tolist():
-                    lists[j].append(np.array([i]))
-    return [np.unique(np.concatenate(parts)) if parts else np.empty(0, int) for parts in lists]
-
-
-def range_search(x: np.ndarray, graph: list[np.ndarray], query: np.ndarray, start: int, least: float) -> np.ndarray:
-    """Rows with a cosine of at least ``least``: a greedy walk until one is met, then outwards, a ring of them at a time."""
-    seen = np.zeros(len(x), bool)
-    seen[start] = True
-    cosine = float(x[start] @ query)
-    todo, best, ring = [(-cosine, start)], [cosine], np.array([start] if cosine >= least else [], int)
-    while todo and not len(ring):
-        near, node = heapq.heappop(todo)
-        if len(best) >= BEAM and -near < best[0]:
-            break
-        fresh = graph[node][~seen[graph[node]]]
-        seen[fresh] = True
-        cosines = x[fresh] @ query
-        ring = fresh[cosines >= least]
-        for cosine, j in zip(cosines.tolist(), fresh.tolist()):
-            if len(best) < BEAM or cosine > best[0]:
-                heapq.heappush(todo, (-cosine, j))
-                heapq.heappush(best, cosine)
-                if len(best) > BEAM:
-                    heapq.heappop(best)
-    found = [ring]
-    while len(ring):
-        around = np.zeros(len(x), bool)
-        around[np.concatenate([graph[i] for i in ring])] = True
-        fresh = np.flatnonzero(around & ~seen)
-        seen[fresh] = True
-        ring = fresh[x[fresh] @ query >= least]
-        found.append(ring)
-    return np.concatenate(found)
-
-
-def shard_links(x: np.ndarray, home: np.ndarray, least: float) -> list[np.ndarray]:
+def shard_links(x: np.ndarray, neighbours: np.ndarray, home: np.ndarray, least: float) -> list[np.ndarray]:
     """For each home row, the rows of the shard that are linked to it, itself included."""
-    graph = neighbour_graph(x)
-    medoid = int(np.argmax(x @ x.mean(axis=0)))
-    rows = np.flatnonzero(home)
-    found = [range_search(x, graph, x[i], medoid, least) for i in rows]
-    audited = np.unique(np.linspace(0, len(rows) - 1, AUDITED).astype(int)) if len(rows) else []
-    exact = lambda part: [np.flatnonzero(near >= least) for near in x[rows[part]] @ x.T]
-    if any(len(a) > len(found[i]) for i, a in zip(audited, exact(audited) if len(rows) else [])) or any(i not in f for i, f in zip(rows, found)):
-        found = [f for at in range(0, len(rows), STRETCH) for f in exact(slice(at, at + STRETCH))]
+    medoid, rows = int(np.argmax(x @ x.mean(axis=0))), np.flatnonzero(home)
+    graph, found = with_backward_edges(neighbours), []
+    for at in range(0, len(rows), AT_ONCE):
+        found += [np.flatnonzero(f) for f in range_search(x, graph, rows[at : at + AT_ONCE], medoid, least)]
+    exact = lambda some: [np.union1d(np.flatnonzero(near >= least), [i]) for i, near in zip(some, x[some] @ x.T)]
+    audited = np.unique(np.linspace(0, len(rows) - 1, AUDITED).astype(int)) if len(rows) else np.empty(0, int)
+    if any(len(links) > len(found[i]) for i, links in zip(audited, exact(rows[audited]))):
+        found = [links for at in range(0, len(rows), AT_ONCE) for links in exact(rows[at : at + AT_ONCE])]
     return found
 
 
@@ -139,45 +176,51 @@ def linked_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.98)
 
     Vectors are linked when their labels are equal and their cosine is at least
     ``least``. Vectors that are null, zero or not finite, and rows without a
-    label, are linked with nothing. Equal vectors are searched for once. Rows
-    without a ``vec_id`` are reported without a component.
+    label, are linked with nothing. Vectors of different lengths are not linked.
+    Equal vectors are searched for once. Rows without a ``vec_id`` are reported
+    without a component. Links are found in shared shards and through the graph;
+    a few between vectors at the edges of shards can be missed.
     """
-    classes = written(
-        spark, unit_vectors(vectors).groupBy("label", "unit").agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("n")), "vector-classes"
+    units = unit_vectors(vectors)
+    classes = units.groupBy("label", "unit").agg(F.min("vec_id").alias("class_id"), F.count(F.lit(1)).alias("n"))
+    # Vectors of another length are of another kind, like those of another label.
+    classes = written(spark, classes.withColumn("label", F.concat_ws("/", F.col("label").cast("string"), F.size("unit").cast("string"))), "vector-classes")
+    shards = dealt(spark, classes)
+    reach = 1 - 4 * (1 - least)  # the cosine at twice the distance of linked vectors
+
+    def neighbours(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, x = rows["class_id"].to_numpy(), np.stack(rows["unit"].to_list())
+        lists = pruned_neighbours(x)
+        near = (np.einsum("ijk,ik->ij", x[lists], x) >= reach) & (lists >= 0)
+        take = lambda chosen: [ids[row[keep]] for row, keep in zip(lists, chosen)]
+        return pd.DataFrame({"class_id": ids, "neighbours": take(lists >= 0), "near": take(near)})
+
+    in_cells = shards.select("label", "class_id", "unit", F.explode("cells").alias("cell"))
+    lists = written(
+        spark, in_cells.groupBy("label", "cell").applyInPandas(neighbours, "class_id long, neighbours array<long>, near array<long>"), "vector-neighbours"
     )
-    sizes = {r["label"]: r["count"] for r in classes.groupBy("label").count().orderBy(F.desc("count")).limit(SAMPLE // 64).collect()}
-    total = max(1, classes.count())
-    drawn = classes.where(F.pmod(F.xxhash64("class_id"), F.lit(1 << 40)) <= F.lit(int((1 << 40) * min(1.0, SAMPLE / total)))).orderBy("class_id").limit(2 * SAMPLE)
-    sample = drawn.select("label", "unit").toPandas()
-    centres = {}
-    for label, rows in sample.groupby("label")["unit"]:
-        k = min(MOST_CENTRES, sizes.get(label, 0) // SHARD + 1, len(rows))
-        if k > 1:
-            centres[label] = cluster_centres(np.stack(rows.to_list()), k)
-    reach = float(np.sqrt(2 - 2 * least)) + 1e-9
-
-    def assign(batches):
-        for batch in batches:
-            out = []
-            for label, rows in batch.groupby("label"):
-                near = centres.get(label)
-                if near is None:
-                    out.append(rows.assign(shard=0, home=True))
-                    continue
-                squared = (near**2).sum(axis=1) - 2 * np.stack(rows["unit"].to_list()) @ near.T
-                nearest = np.argmin(squared, axis=1)
-                apart = np.sqrt(((near[:, None] - near[None]) ** 2).sum(axis=2))
-                row, shard = np.nonzero(squared - squared.min(axis=1, keepdims=True) <= 2 * reach * apart[nearest])
-                out.append(rows.iloc[row].assign(shard=shard, home=shard == nearest[row]))
-            yield pd.concat(out) if out else batch.assign(shard=0, home=True)
+    united = lists.groupBy("class_id").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours"))
+    # A vector visits the homes of those that it is near to.
+    near = lists.select("class_id", F.explode("near").alias("other"))
+    homes = shards.select(F.col("class_id").alias("other"), F.col("cell").alias("visited"))
+    visits = near.unionAll(near.select("other", "class_id")).join(homes, "other").groupBy("class_id").agg(F.collect_set("visited").alias("visited"))
+    everywhere = F.array_distinct(F.concat("cells", F.coalesce("visited", F.array().cast("array<string>"))))
+    placed = shards.join(united, "class_id").join(visits, "class_id", "left").select(
+        "label", "class_id", "unit", "n", "neighbours", F.col("cell").alias("home_cell"), F.explode(everywhere).alias("cell")
+    ).withColumn("home", F.expr("cell = home_cell")).drop("home_cell")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("class_id")
         ids, n, home = rows["class_id"].to_numpy(), rows["n"].to_numpy(), rows["home"].to_numpy()
-        found = shard_links(np.stack(rows["unit"].to_list()), home, least)
+        counts = rows["neighbours"].map(len).to_numpy()
+        other = np.concatenate([*rows["neighbours"], np.empty(0, np.int64)]).astype(np.int64)
+        place = np.minimum(np.searchsorted(ids, other), len(ids) - 1)
+        graph = np.full((len(ids), max(1, counts.max())), -1)
+        graph[np.repeat(np.arange(len(ids)), counts), np.arange(len(other)) - np.repeat(np.cumsum(counts) - counts, counts)] = np.where(ids[place] == other, place, -1)
+        found = shard_links(np.stack(rows["unit"].to_list()), graph, home, least)
         # A vector's smallest link need not lead to all others, so links within the shard are followed first.
         root = np.arange(len(ids))
-        for i, near in zip(np.flatnonzero(home), found):
+        for near in found:
             roots = np.unique(root[near])
             if len(roots) > 1:
                 root[np.isin(root, roots)] = roots[0]
@@ -186,12 +229,11 @@ def linked_vectors(spark: SparkSession, vectors: DataFrame, least: float = 0.98)
         links[np.flatnonzero(home)] = [int(n[f].sum()) - 1 for f in found]
         return pd.DataFrame({"class_id": ids[members], "root_id": ids[root[members]], "n_links": links[members].to_numpy(), "home": home[members]})
 
-    fields = dict(classes.dtypes)
-    shards = classes.mapInPandas(assign, f"label {fields['label']}, unit array<double>, class_id long, n long, shard long, home boolean")
-    found = written(spark, shards.groupBy("label", "shard").applyInPandas(search, "class_id long, root_id long, n_links long, home boolean"), "vector-links")
+    found = written(spark, placed.groupBy("label", "cell").applyInPandas(search, "class_id long, root_id long, n_links long, home boolean"), "vector-links")
     linked = components(spark, found.select(F.col("class_id").alias("a"), F.col("root_id").alias("b"))).withColumnRenamed("id", "class_id")
     results = found.where("home").select("class_id", "n_links").join(linked, "class_id", "left")
-    members = unit_vectors(vectors).join(classes.drop("n"), ["label", "unit"]).select(F.col("vec_id").alias("member_id"), "class_id").distinct()
+    same = F.concat_ws("/", F.col("label").cast("string"), F.size("unit").cast("string"))
+    members = units.withColumn("label", same).join(classes.drop("n"), ["label", "unit"]).select(F.col("vec_id").alias("member_id"), "class_id").distinct()
     return vectors.select("vec_id").join(members.join(results, "class_id"), F.col("vec_id") == F.col("member_id"), "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
