@@ -26,8 +26,8 @@ from wattsight.llm.corpus import corpus_table, written
 SHARD, FAN_OUT, DRAWN = 1_500, 16, 64
 #: Neighbours kept by each vector, those they are chosen from, and how much nearer a kept one must be to stand for another.
 DEGREE, CANDIDATES, ALPHA = 12, 32, 1.2
-#: Vectors searched for at once, and searches audited in each shard.
-AT_ONCE, AUDITED = 256, 32
+#: Vectors searched for at once, pairs of them followed or verified at once, and searches audited in each shard.
+AT_ONCE, PAIRS, AUDITED = 256, 1 << 15, 32
 
 
 def unit_vectors(vectors: DataFrame) -> DataFrame:
@@ -122,48 +122,48 @@ def greedy_ends(x: np.ndarray, neighbours: np.ndarray, queries: np.ndarray, star
     return at
 
 
-def range_search(x: np.ndarray, neighbours: np.ndarray, rows: np.ndarray, start: int, least: float) -> np.ndarray:
+def range_search(x: np.ndarray, neighbours: np.ndarray, edges: tuple[np.ndarray, np.ndarray], rows: np.ndarray, start: int, least: float) -> np.ndarray:
     """For each of ``rows``, which vectors have a cosine of at least ``least`` with it, as far as the graph leads to them.
 
     A walk that ends outside the range begins again at the vector itself, which
-    is in the graph. From there the search widens, a ring of linked vectors at a time.
+    is in the graph. From there the search widens, a ring of linked vectors at a
+    time, along ``edges``: all neighbours' rows, and where each row's own begin.
     """
+    targets, begins = edges
     queries, order = x[rows], np.arange(len(rows))
-    found, seen = np.zeros((2, len(rows), len(x)), bool)
-    ends = greedy_ends(x, neighbours, queries, start)
-    fresh = np.zeros_like(seen)
-    fresh[order, ends] = fresh[order, rows] = True
+    found, seen, fresh = np.zeros((3, len(rows), len(x)), bool)
+    fresh[order, greedy_ends(x, neighbours, queries, start)] = fresh[order, rows] = True
     while fresh.any():
         seen |= fresh
-        query, node = np.nonzero(fresh)
-        linked = np.concatenate([np.einsum("ij,ij->i", x[node[i : i + 65536]], queries[query[i : i + 65536]]) for i in range(0, len(node), 65536)]) >= least
-        query, node = query[linked], node[linked]
-        found[query, node] = True
-        around = neighbours[node]
-        fresh = np.zeros_like(seen)
-        fresh[np.repeat(query, around.shape[1])[around.ravel() >= 0], around[around >= 0]] = True
+        all_queries, all_nodes = np.nonzero(fresh)
+        fresh[:] = False
+        for at in range(0, len(all_nodes), PAIRS):
+            query, node = all_queries[at : at + PAIRS], all_nodes[at : at + PAIRS]
+            linked = np.einsum("ij,ij->i", x[node], queries[query]) >= least
+            query, node = query[linked], node[linked]
+            found[query, node] = True
+            counts = begins[node + 1] - begins[node]
+            place = np.arange(counts.sum()) + np.repeat(begins[node] - np.cumsum(counts) + counts, counts)
+            fresh[np.repeat(query, counts), targets[place]] = True
         fresh &= ~seen
     found[order, rows] = True
     return found
 
 
-def with_backward_edges(neighbours: np.ndarray) -> np.ndarray:
-    """The lists with each vector also added to those of its neighbours."""
+def edges_both_ways(neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The neighbours of all rows one after the other, each row also among those of its neighbours, and where each row's begin."""
     node, place = np.nonzero(neighbours >= 0)
     other = neighbours[node, place]
-    pairs = np.unique(np.concatenate([np.stack([node, other], axis=1), np.stack([other, node], axis=1)]), axis=0)
-    counts = np.bincount(pairs[:, 0], minlength=len(neighbours))
-    out = np.full((len(neighbours), max(1, counts.max(initial=0))), -1)
-    out[pairs[:, 0], np.arange(len(pairs)) - np.repeat(np.cumsum(counts) - counts, counts)] = pairs[:, 1]
-    return out
+    pairs = np.unique(np.concatenate([node * len(neighbours) + other, other * len(neighbours) + node]))
+    return pairs % len(neighbours), np.searchsorted(pairs, np.arange(len(neighbours) + 1) * len(neighbours))
 
 
 def shard_links(x: np.ndarray, neighbours: np.ndarray, home: np.ndarray, least: float) -> list[np.ndarray]:
     """For each home row, the rows of the shard that are linked to it, itself included."""
     medoid, rows = int(np.argmax(x @ x.mean(axis=0))), np.flatnonzero(home)
-    graph, found = with_backward_edges(neighbours), []
+    edges, found = edges_both_ways(neighbours), []
     for at in range(0, len(rows), AT_ONCE):
-        found += [np.flatnonzero(f) for f in range_search(x, graph, rows[at : at + AT_ONCE], medoid, least)]
+        found += [np.flatnonzero(f) for f in range_search(x, neighbours, edges, rows[at : at + AT_ONCE], medoid, least)]
     exact = lambda some: [np.union1d(np.flatnonzero(near >= least), [i]) for i, near in zip(some, x[some] @ x.T)]
     audited = np.unique(np.linspace(0, len(rows) - 1, AUDITED).astype(int)) if len(rows) else np.empty(0, int)
     if any(len(links) > len(found[i]) for i, links in zip(audited, exact(rows[audited]))):
