@@ -74,3 +74,20 @@ def test_many_blocks_on_the_log_match_sql(spark, data_root):
         assert_same(preds.select("row_id", "predicted", "actual"), duck(tables), KNN_REGRESS_SQL)
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+
+
+def test_cells_with_many_equal_rows_match_brute_force(spark):
+    # Made up for the test: a third of the training rows are alike, and so are many queries.
+    rng = np.random.default_rng(9)
+    train = np.concatenate([np.zeros((200, 3)), rng.normal(size=(400, 3)).round(1)])
+    labels, queries = rng.normal(size=600), np.concatenate([np.zeros((40, 3)), 2 * rng.normal(size=(60, 3))])
+    t = spark.createDataFrame([(i, x.tolist(), float(y)) for i, (x, y) in enumerate(zip(train, labels))], "row_id long, features array<double>, label double")
+    q = spark.createDataFrame([(1000 + i, x.tolist()) for i, x in enumerate(queries)], "row_id long, features array<double>")
+    for size in (6, 50, 5000):
+        found = nearest_neighbours(t, q, k=7, train_block_rows=size, query_block_rows=30).orderBy("query_id", "rank").collect()
+        got = {}
+        for r in found:
+            got.setdefault(r["query_id"], []).append(r["cand_id"])
+        assert got == {i: [int(c) for c in order] for i, (_, order) in _brute(train, labels, queries, 7).items()}
+    assert nearest_neighbours(t.limit(0), q).count() == nearest_neighbours(t, q.limit(0)).count() == 0
+    assert nearest_neighbours(t.limit(3), q).count() == 300

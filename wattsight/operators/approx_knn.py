@@ -128,11 +128,9 @@ def approx_knn_regress(
     found = found.checkpoint(eager=True)
     complete = found.where(F.col("_found") >= F.lit(min(k, n_train))).drop("_found")
     short = q_base.join(complete.select("query_id"), "query_id", "left_anti").checkpoint(eager=True)
-    n_short = short.count()
-    if n_short == 0:
+    if short.isEmpty():
         return complete.withColumnRenamed("query_id", key)
     exact = nearest_neighbours(
-        train, short.withColumnRenamed("query_id", key), k, key, features, label,
-        n_train=n_train, n_queries=n_short, train_block_rows=train_block_rows, query_block_rows=query_block_rows,
+        train, short.withColumnRenamed("query_id", key), k, key, features, label, n_train=n_train
     ).groupBy("query_id").agg(F.avg("label").alias("predicted"), F.avg("d2").alias("mean_d2"))
     return complete.unionByName(exact).withColumnRenamed("query_id", key)

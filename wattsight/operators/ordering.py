@@ -47,8 +47,17 @@ def hash_bucket(hash_col: Column | str) -> Column:
     return F.shiftright(c, 32 - BUCKET_BITS)
 
 
-def key_bucket(key: Column | str, max_key: int) -> Column:
-    """Bucket of a non-negative integer key: its top bits, at most 2^BUCKET_BITS buckets."""
+def quantile_borders(df: DataFrame, key: str, bits: int = 10) -> list[int]:
+    """``2^bits - 1`` keys that cut the rows into about equal parts, in order; none for an empty table."""
+    shares = [i / 2**bits for i in range(1, 2**bits)]
+    return df.agg(F.percentile_approx(key, shares, 100 * 2**bits)).first()[0] or []
+
+
+def key_bucket(key: Column | str, borders: list[int]) -> Column:
+    """Bucket of a key: how many of the sorted ``borders`` lie below it, by binary search."""
     c = F.col(key) if isinstance(key, str) else key
-    shift = max(0, int(max_key).bit_length() - BUCKET_BITS)
-    return F.shiftright(c, shift)
+    if not borders:
+        return F.lit(0)
+    steps = F.array(*[F.lit((len(borders) + 1) >> i) for i in range(1, (len(borders) + 1).bit_length())])
+    listed = F.lit(borders)
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get(listed, at + step - 1) < c, step).otherwise(0))

@@ -91,7 +91,7 @@ def split_segments(df: DataFrame, cuts: list[int], key: str = "row_id", seed: in
         .select(key, "_bucket", (F.row_number().over(local) - F.lit(1)).alias("_local"))
         if edge_buckets else None
     )
-    flagged = hashed.join(F.broadcast(edges.select(key, "_local")), key, "left") if edges is not None else hashed.withColumn("_local", F.lit(None).cast("long"))
+    flagged = hashed.join(edges.select(key, "_local"), key, "left") if edges is not None else hashed.withColumn("_local", F.lit(None).cast("long"))
     segment = F.lit(0)
     for c, b, r in bounds:
         if b is None:

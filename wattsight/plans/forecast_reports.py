@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wattsight.functions.text import bandwidth_mbps, format_time_of_day, nan_to_null, time_of_day_hour
 from wattsight.operators.metrics import regression_scores
-from wattsight.operators.ordering import gap_free_index, key_bucket
+from wattsight.operators.ordering import gap_free_index, key_bucket, quantile_borders
 from wattsight.operators.splits import train_test_split
 from wattsight.plans.sql_parts import TOD_RE_SQL, mbps_sql, nan_null_sql, tod_format_sql, tod_ok_sql
 from wattsight.sources.tables import read_table
@@ -113,10 +113,9 @@ def test_split_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Actual and predicted bandwidth per model and line, with a gap-free sample index per model."""
-    pairs = forecast_pairs(*_tables(spark, tables_dir)).select("model", "row_id", "actual", "predicted")
-    lo, hi = pairs.agg(F.min("row_id"), F.max("row_id")).first()
-    widest = max(abs(lo or 0), abs(hi or 0))
-    indexed = gap_free_index(pairs, ["row_id"], key_bucket("row_id", widest), partition_cols=["model"], out="sample_index")
+    qos, forecasts = _tables(spark, tables_dir)
+    pairs = forecast_pairs(qos, forecasts).select("model", "row_id", "actual", "predicted")
+    indexed = gap_free_index(pairs, ["row_id"], key_bucket("row_id", quantile_borders(qos, "row_id")), partition_cols=["model"], out="sample_index")
     return indexed.select("model", "row_id", "sample_index", "actual", "predicted")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +37,27 @@ def latest_point(points: DataFrame) -> DataFrame:
     return best.where(F.col("p").isNotNull()).select("p.*")
 
 
+def latest_kept_point(points: DataFrame, hours: int = 1) -> DataFrame:
+    """The latest point among raw exported ones, searched for backwards from the newest time.
+
+    Only the last ``hours`` are read at first, and eight times as many again as
+    long as they hold no valid point. Files of other times are skipped by their
+    statistics.
+    """
+    oldest, newest = points.agg(F.min("time"), F.max("time")).first()
+    if newest is None:
+        return latest_point(kept_points(points))
+    while True:
+        since = newest - datetime.timedelta(hours=hours)
+        found = latest_point(kept_points(points.where(F.col("time") >= F.lit(since))))
+        if since <= oldest or not found.isEmpty():
+            return found
+        hours *= 8
+
+
 def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent point in the time-series store."""
-    return latest_point(kept_points(_points(spark, tables_dir)))
+    return latest_kept_point(_points(spark, tables_dir))
 
 
 def stored_audit(points: DataFrame) -> DataFrame:

@@ -426,7 +426,7 @@ def knn_predictions(qos: DataFrame, k: int = 5, **block_options) -> DataFrame:
     """``row_id, predicted, actual, mean_d2`` for every test line, from the k nearest training lines."""
     prepared = qos_model_table(qos)
     preds = knn_predict(
-        prepared.train, prepared.test, k=k, n_train=prepared.sizes.n_train, n_queries=prepared.sizes.n_test, **block_options
+        prepared.train, prepared.test, k=k, n_train=prepared.sizes.n_train, **block_options
     )
     return preds.join(prepared.test.select("row_id", F.col("label").alias("actual")), "row_id", "right").select(
         "row_id", "predicted", "actual", "mean_d2"
