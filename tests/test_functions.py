@@ -79,10 +79,10 @@ def test_one_hot_vocabulary_and_unseen_value(spark):
     df = spark.createDataFrame([("b",), ("a",), ("b",), (None,)], "Application_Type string")
     m = fit_one_hot(df, "Application_Type")
     assert m.feature_names() == ["Application_Type_a", "Application_Type_b", "Application_Type_nan"]
-    vectors = [r[0] for r in df.select(m.vector()).collect()]
-    assert vectors == [[0.0, 1.0, 0.0], [1.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
+    vectors = {r[0]: r[1] for r in m.indexed(df, "i").select("Application_Type", m.vector("i")).collect()}
+    assert vectors == {"a": [1.0, 0.0, 0.0], "b": [0.0, 1.0, 0.0], None: [0.0, 0.0, 1.0]}
     with pytest.raises(PySparkException, match="unknown Application_Type"):
-        spark.createDataFrame([("c",)], "Application_Type string").select(m.index()).collect()
+        m.indexed(spark.createDataFrame([("c",)], "Application_Type string"), "i").collect()
 
 
 def test_guard_skips_absent_column(spark):
@@ -290,8 +290,10 @@ def test_validation_tail_sizes(spark):
     assert ordered == ["test"] * 3 + ["train"] * 6 + ["validation"] * 2
 
 
-def test_one_hot_takes_thousands_of_categories(spark):
-    df = spark.range(5000).selectExpr("CAST(id AS string) AS c")
+def test_one_hot_takes_a_hundred_thousand_categories(spark):
+    df = spark.range(100_000).selectExpr("IF(id = 7, NULL, concat(char(id % 90 + 33), id)) AS c")
     model = fit_one_hot(df, "c")
-    ones = df.select(model.vector().alias("v")).selectExpr("size(v) AS n", "aggregate(v, 0D, (a, b) -> a + b) AS ones").distinct().collect()
-    assert [tuple(r) for r in ones] == [(5000, 1.0)]
+    rows = model.indexed(df, "i").select("c", model.sparse_vector("i").alias("v")).collect()
+    values = sorted({r["c"] for r in rows if r["c"] is not None}) + [None]
+    assert len(values) == model.size == 100_000
+    assert all(r["v"]["size"] == 100_000 and values[r["v"]["indices"][0]] == r["c"] and r["v"]["values"] == [1.0] for r in rows)

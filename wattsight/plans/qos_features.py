@@ -11,14 +11,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattsight.functions.text import bandwidth_mbps, format_time_of_day, nan_to_null
 from wattsight.operators.encoding import OneHotModel, fit_one_hot
 from wattsight.operators.scaling import ZScoreModel, fit_zscore
 from wattsight.operators.splits import SplitSizes, test_flags, train_test_split
-from wattsight.session import checkpoint_root
+from wattsight.session import written
 
 CATEGORY = "Application_Type"
 LABEL = "Allocated_Bandwidth"
@@ -59,20 +59,13 @@ class QosFeatureModel:
             names += self.category.feature_names()
         return names
 
-    def feature_columns(self, category_index: Column | None = None) -> list[Column]:
-        cols = [F.coalesce(self.zscore.scaled(c), F.lit(0.0)) for c in NUMERIC_FEATURES.values()]
-        if self.category is not None:
-            idx = self.category.index(CATEGORY) if category_index is None else category_index
-            cols += self.category.indicators_of_index(idx)
-        return cols
-
     def transform(self, cleaned: DataFrame) -> DataFrame:
         """Add ``features``: the scaled numeric features then one indicator per category."""
+        numbers = F.array(*[F.coalesce(self.zscore.scaled(c), F.lit(0.0)) for c in NUMERIC_FEATURES.values()])
         if self.category is None:
-            return cleaned.withColumn("features", F.array(*self.feature_columns()))
-        indexed = cleaned.withColumn("_category_index", self.category.index(CATEGORY))
-        features = F.array(*self.feature_columns(F.col("_category_index")))
-        return indexed.withColumn("features", features).drop("_category_index")
+            return cleaned.withColumn("features", numbers)
+        indexed = self.category.indexed(cleaned, "_category_index")
+        return indexed.withColumn("features", F.concat(numbers, self.category.vector("_category_index"))).drop("_category_index")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.zscore.save(spark, f"{path}/zscore")
@@ -126,7 +119,7 @@ def qos_model_table(qos: DataFrame, positions: bool = False, materialize: bool =
 
     With ``positions`` the table also carries ``split_rank``, each line's
     0-based position in split order (one more window over all rows); without
-    it only the test flag is computed. ``materialize`` checkpoints the table
+    it only the test flag is computed. ``materialize`` writes the table
     for callers that read it more than once.
     """
     cleaned = clean_qos(qos)
@@ -141,8 +134,5 @@ def qos_model_table(qos: DataFrame, positions: bool = False, materialize: bool =
     split, sizes = train_test_split(encoded) if positions else test_flags(encoded)
     if not materialize:
         return QosModelTable(split, model, sizes)
-    checkpoint_root(qos.sparkSession)
-    # The table feeds several branches (training rows, test rows, counts); a reliable
-    # checkpoint computes it once and cuts the lineage back to the scan.
-    table = split.checkpoint(eager=True)
-    return QosModelTable(table, model, sizes)
+    # The table feeds several branches: training rows, test rows and counts.
+    return QosModelTable(written(split, "model-table"), model, sizes)

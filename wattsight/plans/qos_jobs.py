@@ -238,7 +238,7 @@ def one_hot_application(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     model = fit_one_hot(df, CATEGORY)
     model.save(spark, new_work_dir(spark, "one-hot-application") + "/categories")
-    return df.select("row_id", model.index().alias("app_index"), model.vector().alias("app_vector"))
+    return model.indexed(df, "app_index").select("row_id", "app_index", model.vector("app_index").alias("app_vector"))
 
 
 ONE_HOT_APPLICATION_SQL = """
@@ -268,7 +268,7 @@ def guarded_steps(df: DataFrame) -> DataFrame:
     else:
         warnings.warn("column Required_Bandwidth is absent; bandwidth conversion skipped")
     if CATEGORY in df.columns:
-        out = out.withColumn("app_index", fit_one_hot(df, CATEGORY).index())
+        out = fit_one_hot(df, CATEGORY).indexed(out, "app_index")
         keep.append("app_index")
     else:
         warnings.warn(f"column {CATEGORY} is absent; one-hot encoding skipped")
@@ -426,7 +426,7 @@ def knn_predictions(qos: DataFrame, k: int = 5, **block_options) -> DataFrame:
     """``row_id, predicted, actual, mean_d2`` for every test line, from the k nearest training lines."""
     prepared = qos_model_table(qos)
     preds = knn_predict(
-        prepared.train, prepared.test, k=k, n_train=prepared.sizes.n_train, **block_options
+        prepared.train, prepared.test, k=k, n_train=prepared.sizes.n_train, n_queries=prepared.sizes.n_test, **block_options
     )
     return preds.join(prepared.test.select("row_id", F.col("label").alias("actual")), "row_id", "right").select(
         "row_id", "predicted", "actual", "mean_d2"
@@ -492,7 +492,7 @@ def approx_knn_predictions(qos: DataFrame, k: int = 5, **options) -> DataFrame:
     from wattsight.operators.approx_knn import approx_knn_regress as approx_predict
 
     prepared = qos_model_table(qos)
-    preds = approx_predict(prepared.train, prepared.test, k=k, n_train=prepared.sizes.n_train, **options)
+    preds = approx_predict(prepared.train, prepared.test, k=k, n_train=prepared.sizes.n_train, n_queries=prepared.sizes.n_test, **options)
     return preds.join(prepared.test.select("row_id", F.col("label").alias("actual")), "row_id", "right").select(
         "row_id", "predicted", "actual", "mean_d2"
     )

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattsight.session import checkpoint_root
+from wattsight.session import written
 
 #: Commit files, as a stream of them is read.
 COMMIT = "live array<string>, new array<string>"
@@ -159,14 +159,15 @@ class VersionedTable:
         Only folders that hold such a reading are written anew. Rows that the
         table already holds as they are change nothing.
         """
-        checkpoint_root(self.spark)
-        rows = rows.select(*self.schema.names).checkpoint()
+        rows = rows.select(*self.schema.names)
 
         def change(version: Version) -> tuple[set[str], set[str]]:
+            if not version.live:
+                return set(), self.written(rows.withColumn("first", F.lit(True)))
             stored = self.rows(version.live)
-            changed = rows.exceptAll(stored).checkpoint()
-            held = stored.withColumn("file", F.col("_metadata.file_path")) if version.live else stored.withColumn("file", F.lit(""))
-            hit = held.join(changed.select("reading_id"), "reading_id", "left_semi").select("reading_id", "file").checkpoint()
+            changed = written(written(rows, "merged-readings").exceptAll(stored), "changed-readings")
+            held = stored.withColumn("file", F.col("_metadata.file_path"))
+            hit = written(held.join(changed.select("reading_id"), "reading_id", "left_semi").select("reading_id", "file"), "replaced-readings")
             folder = F.regexp_extract("file", "(commit=.*)/[^/]*$", 1)
             gone = {r[0] for r in hit.select(folder).distinct().collect()}
             kept = self.rows(gone).join(changed.select("reading_id"), "reading_id", "left_anti").withColumn("first", F.lit(False))
