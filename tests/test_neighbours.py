@@ -1,7 +1,6 @@
 """The blocked neighbour join equals a brute-force NumPy search; the grid-cell search stays close to it."""
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from wattsight.operators.approx_knn import approx_knn_regress
 from wattsight.operators.knn import knn_regress, nearest_neighbours
