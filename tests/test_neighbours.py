@@ -90,3 +90,10 @@ def test_cells_with_many_equal_rows_match_brute_force(spark):
         assert got == {i: [int(c) for c in order] for i, (_, order) in _brute(train, labels, queries, 7).items()}
     assert nearest_neighbours(t.limit(0), q).count() == nearest_neighbours(t, q.limit(0)).count() == 0
     assert nearest_neighbours(t.limit(3), q).count() == 300
+
+
+def test_the_approximate_job_predicts_every_test_line(spark, small_tables):
+    from wattsight.plans.qos_jobs import approx_knn_regress as approximate, knn_regress as exact
+
+    got, want = approximate(spark, small_tables), exact(spark, small_tables)
+    assert got.select("row_id", "actual").exceptAll(want.select("row_id", "actual")).isEmpty() and got.count() == want.count() > 0
