@@ -7,8 +7,8 @@ rows and repeated keys.
 import pytest
 
 from tests.compare import assert_same, duck
-from wattsight.plans import episodes, fault_jobs, forecast_reports, grid_jobs, point_jobs, qos_jobs, store_jobs
-from wattsight.streaming import audit, classify, latest
+from wattsight.plans import episodes, fault_jobs, forecast_reports, grid_jobs, point_jobs, qos_jobs, store_jobs, training_sets
+from wattsight.streaming import audit, classify, latest, rollup
 
 JOBS = {
     "qos_knn_scorecard": (qos_jobs.qos_knn_scorecard, qos_jobs.QOS_KNN_SCORECARD_SQL),
@@ -76,6 +76,8 @@ JOBS = {
     "detection_threshold_tuning": (point_jobs.detection_threshold_tuning, point_jobs.DETECTION_THRESHOLD_TUNING_SQL),
     "fault_episodes": (episodes.fault_episodes, episodes.FAULT_EPISODES_SQL),
     "store_reconciliation": (grid_jobs.store_reconciliation, grid_jobs.STORE_RECONCILIATION_SQL),
+    "feed_training_set": (training_sets.feed_training_set, training_sets.FEED_TRAINING_SET_SQL),
+    "meter_hourly_rollup": (rollup.meter_hourly_rollup, rollup.METER_HOURLY_ROLLUP_SQL),
     "stored_model_confusion": (point_jobs.stored_model_confusion, point_jobs.STORED_MODEL_CONFUSION_SQL),
 }
 
