@@ -23,9 +23,20 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts; rows without an identifier stay."""
-    dropped = copies.copy_groups(spark, docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of equal texts, and one row of those that repeat it; rows without an identifier stay.
+
+    Where an identifier has several texts, each is judged for itself.
+    """
+    groups = written(spark, copies.copy_groups(spark, docs).where("doc_id IS NOT NULL").select("doc_id", "text_sha256", "kept"), "copy-groups")
+    content = docs.withColumn("copied_text", F.sha2(copies.without_blanks(), 256))
+    same = lambda rows: (content["doc_id"] == rows["doc_id"]) & (content["copied_text"] == rows["text_sha256"])
+    dropped = groups.where("NOT kept")
+    repeated = groups.where("kept").groupBy("doc_id", "text_sha256").count().where("count > 1").drop("count")
+    single = content.join(dropped, same(dropped), "left_anti")
+    if not repeated.isEmpty():
+        once = content.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "copied_text"])
+        single = single.join(repeated, same(repeated), "left_anti").unionByName(once)
+    return single.select(*docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -190,3 +190,45 @@ def test_empty_tables_give_empty_results(spark, nothing):
         bpe.token_digests(spark, nothing), mixing.mixed_documents(spark, nothing), licences.licence_scan(nothing),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_common_notices_are_recognised(spark):
+    notices = {
+        "SPDX-License-Identifier: MIT": "MIT",
+        "// SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */": "GPL-2.0-or-later",
+        "# SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "This code is released under the MIT License, see LICENSE.": "MIT",
+        "MIT License\n\nCopyright (c) 2020": "MIT",
+        "\"license\": \"MIT\",": "MIT",
+        "License: ISC": "ISC",
+        "The ISC License": "ISC",
+        "Apache License\nVersion 2.0, January 2004": "Apache-2.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "This project is available under the terms of the Apache 2.0 license.": "Apache-2.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0",
+        "This software is distributed under the 3-clause BSD license.": "BSD-3-Clause",
+        "Released under the new BSD License": "BSD-3-Clause",
+        "Licensed under the Simplified BSD License.": "BSD-2-Clause",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy": "MPL-2.0",
+        "Mozilla Public License Version 2.0": "MPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Released under the Unlicense.": "Unlicense",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "GPL-3.0-only",
+        "This plugin is licensed under the GPLv3.": "GPL-3.0-only",
+        "Licensed under the GPLv2 or later": "GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0+": "GPL-3.0-or-later",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": "LGPL-2.1-only",
+        "The library is covered by the GNU Lesser General Public License v3.0": "LGPL-3.0-only",
+        "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": "AGPL-3.0-only",
+        "Eclipse Public License - v 2.0": "EPL-2.0",
+        "Published under CC0.": "CC0-1.0",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License; other terms may apply.": "CC-BY-SA-3.0",
+        "Photos are shared under CC BY-SA 4.0": "CC-BY-SA-4.0",
+        "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+    }
+    others = ["He got his driving license: my friend was proud.", "It is not licensed under the MIT License.", "She was released under police guard.", "MIT is in Cambridge. License plates differ."]
+    texts = [*notices, *others]
+    got = licences.licence_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert {text: row["licences"] for text, row in zip(texts, got)} == {t: [n] for t, n in notices.items()} | {t: [] for t in others}
