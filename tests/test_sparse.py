@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from wattsight.models.neural import NetworkSpec, train_network
 from wattsight.models.svr import fit_svr
 
 VECTOR = "struct<size: int, indices: array<int>, `values`: array<double>>"
@@ -20,3 +21,10 @@ def both_forms(spark, n=400, size=5):
 def test_support_vectors_are_the_same_among_many_features(spark):
     dense, wide = (fit_svr(t, landmarks=40, iterations=5).predict(t).orderBy("row_id").toPandas()["predicted"] for t in both_forms(spark))
     assert np.allclose(dense, wide, atol=1e-6)
+
+
+def test_networks_learn_from_sparse_rows(spark):
+    _, wide = both_forms(spark)
+    spec = NetworkSpec([8, 1], ["gelu", "linear"], [0.0, 0.0], "mse", learning_rate=0.01, max_epochs=12, partitions=2)
+    history = train_network(wide, spec).history
+    assert len(history) == 12 and history[-1]["loss"] < 0.5 * history[0]["loss"]
