@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from wattsight.models.neural import NetworkSpec, train_network
+from wattsight.models.neural import NetworkSpec, train_network, without_gradient
 from wattsight.models.svr import fit_svr
 
 VECTOR = "struct<size: int, indices: array<int>, `values`: array<double>>"
@@ -28,3 +28,14 @@ def test_networks_learn_from_sparse_rows(spark):
     spec = NetworkSpec([8, 1], ["gelu", "linear"], [0.0, 0.0], "mse", learning_rate=0.01, max_epochs=12, partitions=2)
     history = train_network(wide, spec).history
     assert len(history) == 12 and history[-1]["loss"] < 0.5 * history[0]["loss"]
+
+
+def test_weights_without_gradient_end_where_every_step_leads():
+    rng, spec = np.random.default_rng(7), NetworkSpec([1], ["linear"], [0.0], "mse")
+    start = rng.normal(size=(3, 4)), rng.normal(size=(3, 4)), rng.random((3, 4))
+    p, m, v = (a.copy() for a in start)
+    for t in range(11, 1511):
+        m, v = spec.beta1 * m, spec.beta2 * v
+        p -= spec.learning_rate * np.sqrt(1 - spec.beta2**t) / (1 - spec.beta1**t) * m / (np.sqrt(v) + spec.epsilon)
+    for got, want in zip(without_gradient(*start, 10, 1500, spec), (p, m, v)):
+        assert np.allclose(got, want, rtol=1e-12, atol=1e-60)
