@@ -1,13 +1,27 @@
 """Learners keep and read only the features other than 0, however many categories a table has."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wattsight.models.neural import NetworkSpec, train_network, without_gradient
 from wattsight.models.svr import fit_svr
+from wattsight.operators.knn import knn_regress
+from wattsight.plans.qos_features import clean_qos, fit_qos_features, qos_model_table
+from wattsight.sources.tables import QOS_LOG
 
 VECTOR = "struct<size: int, indices: array<int>, `values`: array<double>>"
 
 
+def wide_log(spark, n=600):
+    """Made up for the test: every other line has an application of its own."""
+    rng = np.random.default_rng(4)
+    rows = [
+        (i, "10:00:00", "u", f"app {i}" if i % 2 else "common", float(rng.normal(-80, 9)), float(rng.gamma(3, 9)), f"{1 + i % 30} Mbps", float(i % 30))
+        for i in range(n)
+    ]
+    return spark.createDataFrame(rows, QOS_LOG)
+
+
 def both_forms(spark, n=400, size=5):
     """The same made-up rows with all their values, and sparse among 3,000 features."""
     rng = np.random.default_rng(5)
@@ -18,6 +32,24 @@ def both_forms(spark, n=400, size=5):
     return dense, spark.createDataFrame(wide, f"row_id long, features {VECTOR}, label double")
 
 
+def test_model_rows_stay_short_and_hold_the_same_features(spark):
+    log = wide_log(spark)
+    prepared = qos_model_table(log)
+    assert prepared.table.agg(F.max(F.size("features.values"))).first()[0] <= 4
+    cleaned = clean_qos(log)
+    whole = {r[0]: r[1] for r in fit_qos_features(cleaned).transform(cleaned).select("row_id", "features").collect()}
+    for row_id, vector in prepared.table.select("row_id", "features").collect():
+        filled = np.zeros(vector["size"])
+        filled[vector["indices"]] = vector["values"]
+        assert filled.tolist() == whole[row_id]
+
+
+def test_neighbours_are_the_same_among_many_features(spark):
+    split = lambda t: (t.where("row_id >= 80"), t.where("row_id < 80"))
+    dense, wide = ({r["row_id"]: r["predicted"] for r in knn_regress(*split(t), train_block_rows=50).collect()} for t in both_forms(spark))
+    assert dense == wide and len(wide) == 80
+
+
 def test_support_vectors_are_the_same_among_many_features(spark):
     dense, wide = (fit_svr(t, landmarks=40, iterations=5).predict(t).orderBy("row_id").toPandas()["predicted"] for t in both_forms(spark))
     assert np.allclose(dense, wide, atol=1e-6)

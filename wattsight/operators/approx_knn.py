@@ -10,7 +10,7 @@ that close. Work per query no longer grows with the table.
 Skew is handled per cell: a cell's training rows are split into blocks of at
 most ``train_block_rows`` and its queries into blocks of at most
 ``query_block_rows`` (both counted first), and each (cell, query block,
-training block) group meets in one ``cogroup(...).applyInPandas`` task, so a
+training block) group meets in one ``cogroup(...).applyInArrow`` task, so a
 cell holding a third of the table is spread over many tasks. Queries that see
 fewer than ``k`` training rows fall back to the exact blocked join.
 """
@@ -18,31 +18,28 @@ fewer than ``k`` training rows fall back to the exact blocked join.
 from __future__ import annotations
 
 import itertools
+import math
 
-import pandas as pd
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattsight.operators.knn import CANDIDATE_SCHEMA, block_top_k, nearest_neighbours
+from wattsight.operators.knn import CANDIDATE_SCHEMA, CANDIDATES, block_top_k, nearest_neighbours
+from wattsight.operators.sparse import with_sparse
 from wattsight.session import checkpoint_root
 
 
-def _grouped_top_k(k: int, group: list[str]):
+def _grouped_top_k(k: int):
+    """The nearest rows inside each of the ``group`` values that share a task."""
     top_k = block_top_k(k)
 
-    def grouped(_key, queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        if len(queries) == 0 or len(train) == 0:
-            return top_k(None, queries.iloc[0:0], train.iloc[0:0])
-        by_block = {g: part for g, part in train.groupby(group, sort=False)}
-        outs = []
-        for g, q_part in queries.groupby(group, sort=False):
-            t_part = by_block.get(g)
-            if t_part is not None:
-                outs.append(top_k(None, q_part, t_part))
-        if not outs:
-            return top_k(None, queries.iloc[0:0], train.iloc[0:0])
-        return pd.concat(outs, ignore_index=True)
+    def grouped(_key, asked: pa.Table, dealt: pa.Table) -> pa.Table:
+        asked, dealt = asked.sort_by("group"), dealt.sort_by("group")
+        groups, starts, counts = np.unique(asked["group"].to_numpy(), return_index=True, return_counts=True)
+        first, last = (np.searchsorted(dealt["group"].to_numpy(), groups, side) for side in ("left", "right"))
+        found = [top_k(None, asked.slice(s, n), dealt.slice(i, j - i)) for s, n, i, j in zip(starts, counts, first, last)]
+        return pa.concat_tables([CANDIDATES.empty_table(), *found])
 
     return grouped
 
@@ -52,12 +49,12 @@ def default_cell_width(n_train: int, k: int = 5) -> float:
     return min(1.0, 4.0 * (k / max(n_train, 1)) ** (1.0 / 3.0))
 
 
-def _cell(features: str, grid_dims: int, width: float, offsets=None) -> list:
-    cat = F.coalesce(F.array_position(F.slice(F.col(features), grid_dims + 1, 100000), F.lit(1.0)), F.lit(0))
-    coords = [F.floor(F.element_at(F.col(features), i + 1) / F.lit(width)).cast("long") for i in range(grid_dims)]
-    if offsets is not None:
-        coords = [c + offsets[i] for i, c in enumerate(coords)]
-    return [cat.alias("c0"), *[c.alias(f"c{i + 1}") for i, c in enumerate(coords)]]
+def _cell(grid_dims: int, width: float) -> list:
+    """The category of a row and its place in the grid."""
+    ones = F.zip_with("indices", "values", lambda i, x: F.when((i >= grid_dims) & (x == 1.0), i - grid_dims + 1))
+    value = lambda i: F.coalesce(F.get("values", (F.array_position("indices", F.lit(i)) - 1).cast("int")), F.lit(0.0))
+    coords = [F.floor(value(i) / F.lit(width)).cast("long") for i in range(grid_dims)]
+    return [F.coalesce(F.array_min(ones), F.lit(0)).alias("c0"), *[c.alias(f"c{i + 1}") for i, c in enumerate(coords)]]
 
 
 def approx_knn_regress(
@@ -72,29 +69,26 @@ def approx_knn_regress(
     n_train: int | None = None,
     train_block_rows: int = 20000,
     query_block_rows: int = 2000,
-    task_groups: int = 64,
+    task_groups: int | None = None,
 ) -> DataFrame:
     """``key, predicted, mean_d2`` for every query, from approximately nearest training rows.
 
     Many small cells share one Python call: groups are spread over
     ``task_groups`` keys and split back into (cell, block) pairs inside the task.
+    By default their number grows with the training rows.
     """
     checkpoint_root(train.sparkSession)
     n_train = train.count() if n_train is None else n_train
     width = cell_width or default_cell_width(n_train, k)
     cell_cols = [f"c{i}" for i in range(grid_dims + 1)]
-    t_cells = train.select(
-        F.col(key).alias("cand_id"), F.col(features).alias("features"), F.col(label).cast("double").alias("label"),
-        *_cell(features, grid_dims, width),
-    )
+    task_groups = task_groups or max(64, math.ceil(n_train / train_block_rows))
+    t_side = train.select(F.col(key).alias("cand_id"), F.col(features).alias("features"), F.col(label).cast("double").alias("label"))
+    t_cells = with_sparse(t_side).select("*", *_cell(grid_dims, width))
+    q_base = queries.select(F.col(key).alias("query_id"), F.col(features).alias("features"))
     offsets = list(itertools.product((-1, 0, 1), repeat=grid_dims))
     shift = F.explode(F.array(*[F.array(*[F.lit(o) for o in off]) for off in offsets])).alias("_off")
-    q_base = queries.select(F.col(key).alias("query_id"), F.col(features).alias("features"))
-    q_shift = q_base.select("*", shift)
-    q_cells = q_shift.select(
-        "query_id", "features",
-        *_cell("features", grid_dims, width, [F.col("_off")[i] for i in range(grid_dims)]),
-    )
+    q_cells = with_sparse(q_base).select("*", *_cell(grid_dims, width)).select("*", shift)
+    q_cells = q_cells.withColumns({f"c{i + 1}": F.col(f"c{i + 1}") + F.col("_off")[i] for i in range(grid_dims)}).drop("_off")
     t_counts = t_cells.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_nt"))
     q_counts = q_cells.groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_nq"))
     blocks = t_counts.join(q_counts, cell_cols, "inner").select(
@@ -112,13 +106,14 @@ def approx_knn_regress(
         .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.col("_q")).cast("int"))
         .withColumn("tb", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)))
     )
-    group = [*cell_cols, "qb", "tb"]
-    spread = F.pmod(F.xxhash64(*group), F.lit(task_groups)).alias("_g")
+    # Should two cells share a hash, their queries only meet more rows than they must.
+    group = F.xxhash64(*cell_cols, "qb", "tb")
+    spread = F.pmod(group, F.lit(task_groups)).alias("_g")
     candidates = (
-        q_side.select(spread, *group, "query_id", "features")
+        q_side.select(spread, group.alias("group"), "query_id", "indices", "values")
         .groupBy("_g")
-        .cogroup(t_side.select(spread, *group, "cand_id", "features", "label").groupBy("_g"))
-        .applyInPandas(_grouped_top_k(k, group), CANDIDATE_SCHEMA)
+        .cogroup(t_side.select(spread, group.alias("group"), "cand_id", "indices", "values", "label").groupBy("_g"))
+        .applyInArrow(_grouped_top_k(k), CANDIDATE_SCHEMA)
     )
     best = Window.partitionBy("query_id").orderBy("d2", "cand_id")
     top = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= F.lit(k))
