@@ -7,6 +7,7 @@ from wattsight.models.neural import NetworkSpec, train_network, without_gradient
 from wattsight.models.svr import fit_svr
 from wattsight.operators.knn import knn_regress
 from wattsight.plans.qos_features import clean_qos, fit_qos_features, qos_model_table
+from wattsight.plans.qos_jobs import knn_scorecard
 from wattsight.sources.tables import QOS_LOG
 
 VECTOR = "struct<size: int, indices: array<int>, `values`: array<double>>"
@@ -50,6 +51,13 @@ def test_neighbours_are_the_same_among_many_features(spark):
     assert dense == wide and len(wide) == 80
 
 
+def test_the_scorecard_of_a_log_with_many_applications(spark):
+    prepared = qos_model_table(wide_log(spark))
+    found = knn_regress(prepared.train, prepared.test).join(prepared.test.select("row_id", F.col("label").alias("actual")), "row_id")
+    card = knn_scorecard(found).first()
+    assert card["n_test"] == 120 and card["r2"] > 0.5
+
+
 def test_support_vectors_are_the_same_among_many_features(spark):
     dense, wide = (fit_svr(t, landmarks=40, iterations=5).predict(t).orderBy("row_id").toPandas()["predicted"] for t in both_forms(spark))
     assert np.allclose(dense, wide, atol=1e-6)
