@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wattsight.models.neural import NetworkSpec, train_network, without_gradient
 from wattsight.models.svr import fit_svr
+from wattsight.operators.approx_knn import approx_knn_regress
 from wattsight.operators.knn import knn_regress
 from wattsight.plans.qos_features import clean_qos, fit_qos_features, qos_model_table
 from wattsight.plans.qos_jobs import knn_scorecard
@@ -46,9 +47,10 @@ def test_model_rows_stay_short_and_hold_the_same_features(spark):
 
 
 def test_neighbours_are_the_same_among_many_features(spark):
-    split = lambda t: (t.where("row_id >= 80"), t.where("row_id < 80"))
-    dense, wide = ({r["row_id"]: r["predicted"] for r in knn_regress(*split(t), train_block_rows=50).collect()} for t in both_forms(spark))
-    assert dense == wide and len(wide) == 80
+    for regress in (knn_regress, approx_knn_regress):
+        options = {"grid_dims": 0} if regress is approx_knn_regress else {"train_block_rows": 50}
+        dense, wide = ({r["row_id"]: r["predicted"] for r in regress(t.where("row_id >= 80"), t.where("row_id < 80"), **options).collect()} for t in both_forms(spark))
+        assert dense == wide and len(wide) == 80
 
 
 def test_the_scorecard_of_a_log_with_many_applications(spark):
