@@ -81,3 +81,24 @@ def test_weights_without_gradient_end_where_every_step_leads():
         p -= spec.learning_rate * np.sqrt(1 - spec.beta2**t) / (1 - spec.beta1**t) * m / (np.sqrt(v) + spec.epsilon)
     for got, want in zip(without_gradient(*start, 10, 1500, spec), (p, m, v)):
         assert np.allclose(got, want, rtol=1e-12, atol=1e-60)
+
+
+def test_rows_are_split_without_a_shuffle_and_prepared_with_sparse_features(spark, tmp_path, capsys):
+    from wattsight.operators.splits import test_flags as flagged
+    from wattsight.plans.qos_jobs import prepare_features
+
+    # Made up for the test: every line has an application of its own.
+    rows = [(i, "1:02:03", "u", f"app {i:03}", float(i % 7), None if i == 3 else float(i % 5), "2 Mbps" if i else "500 Kbps", 1.0) for i in range(60)]
+    names = "Signal_Strength double, Latency double, Required_Bandwidth string, Allocated_Bandwidth double"
+    log = spark.createDataFrame(rows, f"row_id long, Timestamp string, User_ID string, Application_Type string, {names}")
+    flagged(log)[0].explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and "Join" not in plan
+    prepared = prepare_features(spark, log, f"{tmp_path}/out")
+    written = spark.read.parquet(f"{tmp_path}/out/prepared")
+    assert written.selectExpr("max(size(features.values))").first()[0] <= 4
+    found = prepared.orderBy("row_id").collect()
+    assert len(found) == 60 and sum(r["is_test"] for r in found) == 12
+    for i, r in enumerate(found):
+        assert len(r["features"]) == 63 and r["features"][3:] == [float(j == i) for j in range(60)]
+    assert found[3]["features"][1] == 0.0 and found[0]["features"][2] < 0 < found[1]["features"][2]
