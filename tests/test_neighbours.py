@@ -97,3 +97,31 @@ def test_the_approximate_job_predicts_every_test_line(spark, small_tables):
 
     got, want = approximate(spark, small_tables), exact(spark, small_tables)
     assert got.select("row_id", "actual").exceptAll(want.select("row_id", "actual")).isEmpty() and got.count() == want.count() > 0
+
+
+def test_queries_of_rare_categories_search_few_cells(spark, monkeypatch):
+    from wattsight.operators import knn
+
+    # Made up for the test: half of the rows have one of 100 rare categories.
+    rng = np.random.default_rng(2)
+    category = np.where(rng.random(2500) < 0.5, 0, rng.integers(1, 101, 2500))
+    whole = np.column_stack([rng.normal(size=(2500, 3)) / 4, np.eye(101)[category]])
+    vectors = [(104, [0, 1, 2, 3 + int(c)], [*x[:3].tolist(), 1.0]) for x, c in zip(whole, category)]
+    schema = "row_id long, features struct<size: int, indices: array<int>, `values`: array<double>>"
+    t = spark.createDataFrame([(i, v, float(i)) for i, v in enumerate(vectors[:2000])], f"{schema}, label double")
+    q = spark.createDataFrame([(1000 + i, v) for i, v in enumerate(vectors[2000:])], schema)
+    sent = []
+
+    def counted(frame, job, write=knn.written):
+        frame = write(frame, job)
+        if job == "cell-queries":
+            sent.append(frame.select("query_id", "cell").distinct().count())
+        return frame
+
+    monkeypatch.setattr(knn, "written", counted)
+    got = {}
+    for r in nearest_neighbours(t, q, k=5, train_block_rows=40, query_block_rows=100).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["cand_id"])
+    assert got == {i: [int(c) for c in order] for i, (_, order) in _brute(whole[:2000], np.arange(2000.0), whole[2000:], 5).items()}
+    print("searched", sent)
+    assert sum(sent) < 10 * 500
